@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_SEED = 42
 TWO_POW_32 = 4294967296.0
@@ -42,28 +45,39 @@ def normal(u1: Column, u2: Column, mean=0.0, std=1.0) -> Column:
     return mean_c + std_c * z
 
 
-def poisson(rate: Column, uniform: Column, max_rate: float = 50.0) -> Column:
-    """Poisson(rate) draw by inverse CDF: the number of k whose CDF is below u.
+def poisson(rate: Column, uniform: Column) -> Column:
+    """Poisson(rate) draw by inverse CDF: the smallest k whose CDF reaches u.
 
-    The terms are summed with a higher-order ``aggregate`` over enough k to
-    cover ``max_rate`` far into its tail, so the result is exact for any rate
-    up to ``max_rate``.
+    Spark has no Poisson quantile, and a higher-order SQL loop over the terms
+    is interpreted row by row; this is a vectorised (Arrow batch) pandas UDF
+    running the same search over whole columns. Exact for rates up to about
+    700, where exp(-rate) is still a normal double. The function is local so
+    that it is shipped to the workers by value.
     """
-    terms = int(max_rate + 12 * math.sqrt(max_rate) + 20)
-    rate_c = F.greatest(rate.cast("double"), F.lit(0.0))
-    init = F.struct(
-        F.exp(-rate_c).alias("pmf"),
-        F.exp(-rate_c).alias("cdf"),
-        F.lit(0).alias("below"),
-    )
-
-    def step(acc, k):
-        below = acc["below"] + F.when(acc["cdf"] < uniform, 1).otherwise(0)
-        pmf = acc["pmf"] * rate_c / (k + F.lit(1)).cast("double")
-        return F.struct(pmf.alias("pmf"), (acc["cdf"] + pmf).alias("cdf"),
-                        below.alias("below"))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(terms)), init, step)["below"]
+    def quantile(r: pd.Series, v: pd.Series) -> pd.Series:
+        lam = np.clip(r.to_numpy(dtype=float, na_value=np.nan), 0.0, None)
+        uu = v.to_numpy(dtype=float, na_value=np.nan)
+        missing = np.isnan(lam) | np.isnan(uu)
+        lam = np.where(missing, 0.0, lam)
+        pmf = np.exp(-lam)
+        cdf = pmf.copy()
+        count = np.zeros(len(lam), dtype=np.int64)
+        active = (cdf < uu) & ~missing
+        top = float(np.max(lam, initial=0.0))
+        limit = int(top + 40 * np.sqrt(top) + 100)
+        k = 0
+        while active.any() and k < limit:
+            count += active
+            k += 1
+            pmf = pmf * lam / k
+            cdf = cdf + pmf
+            active &= cdf < uu
+        out = pd.Series(count, dtype="Int64")
+        out[missing] = pd.NA
+        return out
+
+    udf = F.pandas_udf(quantile, T.LongType())
+    return udf(rate.cast("double"), uniform.cast("double")).cast("int")
 
 
 def round_cents(amount: Column) -> Column:

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.draws import DEFAULT_SEED, normal, poisson, round_cents, u
+from txrisk.session import work_root
 
 SECONDS_PER_DAY = 86400
 # Time of day of a transaction: Normal(noon, 20000 seconds).
@@ -54,14 +55,23 @@ def expand_transactions(profiles: DataFrame, n_days: int, seed: int = DEFAULT_SE
     """
     c, day, a = F.col("CUSTOMER_ID"), F.col("day"), F.col("attempt")
     with_terms = profiles.where(F.col("nb_terminals") > 0)
+    if n_days <= 0:
+        return with_terms.limit(0).select(
+            "CUSTOMER_ID", F.lit(None).cast("bigint").alias("TERMINAL_ID"),
+            F.lit(None).cast("double").alias("TX_AMOUNT"),
+            F.lit(None).cast("bigint").alias("TX_TIME_SECONDS"),
+            F.lit(None).cast("int").alias("TX_TIME_DAYS"))
     days = with_terms.select(
         "CUSTOMER_ID", "mean_amount", "std_amount", "available_terminals", "nb_terminals",
         F.explode(F.sequence(F.lit(0), F.lit(n_days - 1))).alias("day"),
-        "mean_nb_tx_per_day") if n_days > 0 else with_terms.limit(0)
-    counted = days.withColumn(
-        "attempts", poisson(F.col("mean_nb_tx_per_day"), u("tx_count", c, day, seed=seed)))
-    attempts = counted.where(F.col("attempts") > 0).withColumn(
-        "attempt", F.explode(F.sequence(F.lit(1), F.col("attempts"))))
+        "mean_nb_tx_per_day")
+    counted = days.withColumn("attempts", poisson(
+        F.col("mean_nb_tx_per_day"), u("tx_count", c, day, seed=seed)))
+    # posexplode of a repeated array yields attempts 1..n, and none for n = 0,
+    # without a filter that would evaluate the Poisson draw a second time.
+    attempts = counted.select(
+        "*", F.posexplode(F.array_repeat(F.lit(0), F.col("attempts"))).alias("pos", "_z")
+    ).withColumn("attempt", F.col("pos") + F.lit(1))
     second = normal(u("tx_t1", c, day, a, seed=seed), u("tx_t2", c, day, a, seed=seed),
                     DAY_MEAN_SECOND, DAY_STD_SECONDS).cast("long")
     raw_amount = normal(u("tx_a1", c, day, a, seed=seed), u("tx_a2", c, day, a, seed=seed),
@@ -98,16 +108,13 @@ def transaction_ids(tx: DataFrame, order: list[str], start: int = 0,
     partitioned rows are checkpointed so that both passes, and any retry,
     see the same partitions.
     """
-    spark = tx.sparkSession
-    from txrisk.session import work_root
-    work_root(spark)
+    work_root(tx.sparkSession)
     ranged = tx.repartitionByRange(*order).sortWithinPartitions(*order).withColumns({
         "_part": F.spark_partition_id(),
         "_mono": F.monotonically_increasing_id(),
     }).checkpoint()
     local = F.col("_mono") - (F.col("_part").cast("long") * F.lit(1 << 33))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1))).alias("_off"))
     joined = ranged.join(F.broadcast(offsets), "_part")
