@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _area(scored: DataFrame, score: str, label: str, metric: str) -> float | None:
-    counts = scored.agg(F.count_if(F.col(label) == 1).alias("pos"),
-                        F.count_if(F.col(label) != 1).alias("neg")).first()
-    if not counts["pos"] or not counts["neg"]:
+def _area(scored: DataFrame, score: str, label: str, metric: str,
+          both_classes: bool | None = None) -> float | None:
+    if both_classes is None:
+        counts = scored.agg(F.count_if(F.col(label) == 1).alias("pos"),
+                            F.count_if(F.col(label) != 1).alias("neg")).first()
+        both_classes = bool(counts["pos"]) and bool(counts["neg"])
+    if not both_classes:
         return None
     data = scored.select(F.col(score).cast("double").alias("s"),
                          F.col(label).cast("double").alias("y"))
@@ -112,12 +115,13 @@ def evaluation_report(scored: DataFrame, split: str = "split", score: str = "p",
     its two curves and all splits share one confusion aggregation.
     """
     spark = scored.sparkSession
-    splits = [r[split] for r in scored.select(split).distinct().collect()]
+    classes = scored.groupBy(split).agg(
+        (F.count_if(F.col(label) == 1) > 0) & (F.count_if(F.col(label) != 1) > 0)).collect()
     areas = []
-    for s in sorted(splits):
+    for s, both in sorted(classes, key=lambda r: r[0]):
         part = scored.where(F.col(split) == s)
-        areas.append((s, "areaUnderROC", roc_auc(part, score, label)))
-        areas.append((s, "areaUnderPR", pr_auc(part, score, label)))
+        areas.append((s, "areaUnderROC", _area(part, score, label, "areaUnderROC", both)))
+        areas.append((s, "areaUnderPR", _area(part, score, label, "areaUnderPR", both)))
     curve_rows = spark.createDataFrame(areas, "split string, metric string, value double")
     wide = weighted_columns(confusion(scored, label, prediction, [split]))
     weighted = wide.select(F.col(split).alias("split"), F.explode(F.array(*[

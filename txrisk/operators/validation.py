@@ -15,7 +15,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.draws import DEFAULT_SEED
@@ -115,8 +115,8 @@ def promote(registry: DataFrame, p_value: float, model_name: str = "card_fraud_m
     Production and the former Production version is archived."""
     if p_value is None or not p_value < alpha:
         return registry
-    top = F.max(F.when(F.col("model_name") == model_name, F.col("version"))).over(
-        Window.partitionBy())
+    top = F.lit(registry.where(F.col("model_name") == model_name)
+                .agg(F.max("version")).first()[0])
     mine = F.col("model_name") == model_name
     stage = (F.when(mine & (F.col("version") == top), F.lit(PRODUCTION))
              .when(mine & (F.col("stage") == PRODUCTION), F.lit(ARCHIVED))

@@ -69,12 +69,13 @@ def daily_ingest(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Label the new batch and store it in the partitioned table at ``table``.
 
     Only the dates present in the labelled batch are replaced, even when the
-    batch holds only late rows of a date. Returns the stored table after the
-    run; its latest date is the new mark.
+    batch holds only late rows of a date; the files of every other date are
+    not touched. Returns the distinct rows of the stored table after the
+    run, one per transaction; its latest date is the new mark.
     """
     labelled = L.label_transactions(*_batch_inputs(spark, data_dir))
     storage.partition_overwrite(labelled, table)
-    return storage.read_partitioned(spark, table, schemas.TRANSACTIONS)
+    return storage.read_partitioned(spark, table, schemas.TRANSACTIONS).distinct()
 
 
 def ingest_mark(spark: SparkSession, table: str) -> dt.date | None:

@@ -96,9 +96,11 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_logistic_l2(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
-    rows, _ = training_rows(spark, data_dir)
+    """The split is taken over every distinct transaction; rows with a null
+    feature are left out of the training part afterwards."""
+    rows, _ = feature_table_rows(spark, data_dir)
     split = splits.stratified_split_exact(rows, "TX_FRAUD", 0.3)
-    train = materialize(spark, split.where(F.col("split") == "train").select(
+    train = materialize(spark, complete(split.where(F.col("split") == "train")).select(
         "scaledFeatures", "TX_FRAUD"), "l2_train")
     weights, intercept = fit.train_logistic_l2(train, C)
     return fit.coefficient_rows(spark, weights, intercept)
