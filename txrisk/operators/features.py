@@ -70,8 +70,15 @@ def terminal_mean(tx: DataFrame, name: str = "terminal_mean") -> DataFrame:
     return join_on(tx, means, "TERMINAL_ID")
 
 
+# Relative standard deviation of the distinct-terminal sketch. Below the 0.05
+# the features were specified with; at 0.05 the sketch has 512 registers and a
+# card with 6 terminals can come out as 5, while 0.03 (2048 registers, about
+# 1.6 KB of fixed state per card) keeps small counts within a few percent.
+SKETCH_RSD = 0.03
+
+
 def distinct_terminals(
-    tx: DataFrame, over: str = "customer", approx: bool = False, rsd: float = 0.05,
+    tx: DataFrame, over: str = "customer", approx: bool = False, rsd: float = SKETCH_RSD,
     name: str = "distinct_terminals",
 ) -> DataFrame:
     """Every row with the number of distinct terminals in its group.
@@ -110,7 +117,7 @@ def feature_columns(tx: DataFrame, over: str = "customer", approx: bool = False)
     ``distinct_terminals``); the default is the exact count per customer.
     """
     key = {"customer": "CUSTOMER_ID", "terminal": "TERMINAL_ID"}[over]
-    distinct = (F.approx_count_distinct("TERMINAL_ID", 0.05) if approx
+    distinct = (F.approx_count_distinct("TERMINAL_ID", SKETCH_RSD) if approx
                 else F.count_distinct("TERMINAL_ID")).cast("bigint")
     customers = tx.groupBy("CUSTOMER_ID").agg(
         F.avg("TX_AMOUNT").alias("f_mean_customer_TX_AMOUNT"),
