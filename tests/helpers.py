@@ -26,7 +26,12 @@ def duck(data_dir):
 
 
 def _cell(v):
-    if isinstance(v, (list, tuple, np.ndarray)):
+    if isinstance(v, np.ndarray):
+        # Masked arrays (lists with nulls) give None for masked elements.
+        v = v.tolist()
+    if v is pd.NA:
+        return None
+    if isinstance(v, (list, tuple)):
         return tuple(_cell(x) for x in v)
     if isinstance(v, np.generic):
         return v.item()
@@ -43,11 +48,39 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
     return df.sort_values(list(df.columns), key=lambda s: s.astype(str)).reset_index(drop=True)
 
 
+def _close(x, y, rtol):
+    if isinstance(x, tuple) or isinstance(y, tuple):
+        if not (isinstance(x, tuple) and isinstance(y, tuple)) or len(x) != len(y):
+            return False
+        return all(_close(u, v, rtol) for u, v in zip(x, y))
+    if x is None or y is None or (isinstance(x, float) and np.isnan(x)) or \
+            (isinstance(y, float) and np.isnan(y)):
+        return (x is None or (isinstance(x, float) and np.isnan(x))) and \
+            (y is None or (isinstance(y, float) and np.isnan(y)))
+    if isinstance(x, (float, int)) and isinstance(y, (float, int)):
+        return bool(np.isclose(float(x), float(y), rtol=rtol, atol=1e-9))
+    return str(x) == str(y)
+
+
+def _key(df):
+    """Sort rows by their non-float columns, which identify them."""
+    keys = [c for c in df.columns if not pd.api.types.is_float_dtype(df[c])
+            and not df[c].map(lambda v: isinstance(v, tuple)).any()]
+    return keys or list(df.columns)
+
+
 def assert_same(got: pd.DataFrame, exp: pd.DataFrame, rtol=1e-9):
     got, exp = normalise(got), normalise(exp[list(got.columns)])
+    keys = _key(got)
+    got = got.sort_values(keys, key=lambda s: s.astype(str)).reset_index(drop=True)
+    exp = exp.sort_values(keys, key=lambda s: s.astype(str)).reset_index(drop=True)
     assert len(got) == len(exp)
     for c in got.columns:
         a, b = got[c], exp[c]
+        if a.map(lambda v: isinstance(v, tuple)).any() or b.map(lambda v: isinstance(v, tuple)).any():
+            bad = [i for i, (x, y) in enumerate(zip(a, b)) if not _close(x, y, rtol)]
+            assert not bad, (c, [(a[i], b[i]) for i in bad[:2]])
+            continue
         if pd.api.types.is_datetime64_any_dtype(a) or pd.api.types.is_datetime64_any_dtype(b):
             a, b = pd.to_datetime(a), pd.to_datetime(b)
         if pd.api.types.is_float_dtype(a) or pd.api.types.is_float_dtype(b):
