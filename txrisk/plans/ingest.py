@@ -106,6 +106,13 @@ def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "transactions", ["date", "TRANSACTION_ID", "TX_FRAUD"]))
 
 
+def daily_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored date, over distinct transactions: volume, frauds by scenario, amount."""
+    tx = read_table(spark, data_dir, "transactions", [
+        "TRANSACTION_ID", "date", "TX_AMOUNT", "TX_FRAUD", "TX_FRAUD_SCENARIO"]).distinct()
+    return storage.fraud_summary(tx)
+
+
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return storage.preview(read_table(spark, data_dir, "transactions"),
                            ["TX_DATETIME", "TRANSACTION_ID"], n)

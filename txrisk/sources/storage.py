@@ -79,6 +79,21 @@ def partition_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def fraud_summary(df: DataFrame) -> DataFrame:
+    """Per date: transactions, frauds in total and per scenario, and the defrauded amount."""
+    fraud = F.col("TX_FRAUD") == 1
+    scenario = F.col("TX_FRAUD_SCENARIO")
+    return df.groupBy("date").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(fraud).alias("frauds"),
+        F.count_if(scenario == 1).alias("amount_frauds"),
+        F.count_if(scenario == 2).alias("terminal_frauds"),
+        F.count_if(scenario == 3).alias("card_frauds"),
+        F.coalesce(F.sum(F.when(fraud, F.col("TX_AMOUNT"))), F.lit(0.0)).alias("fraud_amount"),
+        F.avg(F.when(fraud, 1.0).otherwise(0.0)).alias("fraud_rate"),
+    )
+
+
 def preview(df: DataFrame, order: list[str], n: int = 10) -> DataFrame:
     """First ``n`` rows in ``order`` with their rank from 1.
 
