@@ -275,3 +275,52 @@ def test_stream_restart_loses_and_repeats_nothing(spark, sf0001):
     run()
     offsets = sorted(r[0] for r in spark.read.parquet(sink.path).select("offset").collect())
     assert offsets == list(range(10))
+
+
+def test_no_rate_or_no_terminals_gives_no_rows(spark):
+    from txrisk.operators import synth
+    profiles = spark.createDataFrame(
+        [(1, 50.0, 25.0, 0.0, [7], 1), (2, 50.0, 25.0, 3.0, [], 0)],
+        "CUSTOMER_ID long, mean_amount double, std_amount double, mean_nb_tx_per_day double, "
+        "available_terminals array<bigint>, nb_terminals int")
+    assert synth.expand_transactions(profiles, 30).count() == 0
+
+
+def test_pool_of_seven_picks_two(spark):
+    schedule = L.Schedule(customer_days={1: [0]})
+    df = tx_rows(spark, [(i, 1, 9, 10.0, 0) for i in range(1, 8)])
+    thresholds = L.pool_thresholds(df, schedule)
+    picks = df.select(L.customer_picks(schedule, thresholds).alias("p")).where("p > 0").count()
+    assert picks == 2
+
+
+def test_scoring_stream_restart_with_side_output(spark, sf0001):
+    from txrisk.operators import models
+    from txrisk.plans.training import registry
+    model = models.newest(registry(spark, sf0001))
+    src = fresh_path(spark, "topic")
+    work = fresh_path(spark, "scorer")
+    replies = msg.Endpoint(path=f"{work}/outb")
+    rejects = msg.Endpoint(path=f"{work}/rejected")
+
+    def publish(start):
+        # Made-up messages for the test: every third one is not a vector.
+        rows = [(1, start + i, dt.datetime(2025, 5, 20), "inb",
+                 "[1,0,0,0,0,0,0]" if (start + i) % 3 else "[0.1]*7") for i in range(6)]
+        spark.createDataFrame(rows, schemas.FEATURE_MESSAGES).write.mode("append").parquet(src)
+
+    def run():
+        q = (msg.stream_source(spark, msg.Endpoint(path=src)).writeStream
+             .option("checkpointLocation", f"{work}/checkpoint")
+             .foreachBatch(msg.scoring_batches(replies, rejects, model))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    publish(0)
+    run()
+    publish(6)
+    run()
+    run()
+    ok = sorted(r[0] for r in spark.read.parquet(replies.path).select("offset").collect())
+    bad = sorted(r[0] for r in spark.read.parquet(rejects.path).select("offset").collect())
+    assert ok == [i for i in range(12) if i % 3] and bad == [0, 3, 6, 9]

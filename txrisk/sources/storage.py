@@ -15,18 +15,16 @@ def snapshot_write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def partition_overwrite(df: DataFrame, path: str, by: str = "date",
-                        tie: str | None = "TRANSACTION_ID") -> None:
+def partition_overwrite(df: DataFrame, path: str, by: str = "date") -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
 
-    Rows are first range-partitioned on the partition column (and ``tie``
-    within it), so each task writes one or two dates instead of every task
-    writing a small file into every date, while a very large date is still
-    split over many tasks.
+    The rebalance hint clusters rows by the partition column, so each task
+    writes into few dates instead of every task leaving a small file in every
+    date. AQE then splits a date that is too big for one task and merges
+    small ones, without the extra sampling pass a range partitioning needs.
     """
-    order = [by] + ([tie] if tie and tie in df.columns else [])
     (
-        df.repartitionByRange(*order)
+        df.hint("rebalance", by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)
