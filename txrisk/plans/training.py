@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,7 +181,9 @@ def class_metrics(spark: SparkSession, data_dir: str, beta: float = 1.0) -> Data
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = feature_table_rows(spark, data_dir)
+    """Metrics of the production model per split. The registry model scores the
+    unscaled features, so the rows need no standardisation pass."""
+    rows = feature_rows(spark, data_dir)
     model = models.production(registry(spark, data_dir))
     scored = models.score_batch(complete(rows), model).select(
         "TX_FRAUD", F.col("probability")[1].alias("p"), "prediction",
@@ -220,8 +224,17 @@ def model_roundtrip(spark: SparkSession, data_dir: str, model_name: str = "card_
 # Champion and challenger -------------------------------------------------
 
 def validation_rows(spark: SparkSession, data_dir: str, days: int = 3) -> DataFrame:
-    rows, _ = feature_table_rows(spark, data_dir)
-    return splits.last_dates(complete(rows), days)
+    """Feature rows (groups over all stored rows) of the last ``days`` dates.
+
+    The latest date comes from a one-column scan; the date filter then reaches
+    the scan of the rows themselves, while the group statistics still see
+    every stored row.
+    """
+    top = read_table(spark, data_dir, "transactions", ["date"]).agg(F.max("date")).first()[0]
+    rows = complete(feature_rows(spark, data_dir))
+    if top is None:
+        return rows.limit(0)
+    return rows.where(F.col("date") > F.lit(top - dt.timedelta(days=days)))
 
 
 def _rivals(spark: SparkSession, data_dir: str):
