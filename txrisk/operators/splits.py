@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.draws import DEFAULT_SEED, u
-from txrisk.functions.selection import at_or_below, kth_smallest
+from txrisk.functions.selection import at_or_below, join_null_safe, kth_smallest
 
 TRAIN_SHARE = 0.7
 
@@ -47,8 +47,8 @@ def stratified_split_exact(df: DataFrame, label: str, test: float = 0.3,
     keyed = df.withColumn("_u", split_draw(seed))
     thresholds = kth_smallest(keyed, [label], "_u", "TRANSACTION_ID",
                               lambda n: F.ceil(n * F.lit(test)))
-    joined = keyed.join(F.broadcast(thresholds.select(label, "thr_order", "thr_tie")),
-                        label, "left")
+    joined = join_null_safe(keyed, F.broadcast(thresholds.select(label, "thr_order", "thr_tie")),
+                            [label], "left")
     is_test = at_or_below(F.col("_u"), F.col("TRANSACTION_ID"),
                           F.col("thr_order"), F.col("thr_tie"))
     return joined.withColumn("split", F.when(is_test, "test").otherwise("train")).drop(
