@@ -189,6 +189,9 @@ def test_weekly_training_registers_and_reports(spark, sf001):
     new = reg.where("version = 7").first()
     assert new["stage"] == "None" and new["model_name"] == "card_fraud_model"
     assert spark.read.parquet(f"{store}/metrics").where("version = 7").count() == 12
+    from pyspark.ml.classification import LogisticRegressionModel
+    fitted = LogisticRegressionModel.load(f"{store}/mllib/card_fraud_model/version=7")
+    assert list(fitted.coefficients.toArray()) == pytest.approx(list(new["coefficients"]))
 
 
 def test_publish_round_trip(spark, sf001):
@@ -203,7 +206,6 @@ def test_publish_round_trip(spark, sf001):
 
 
 def test_stream_scores_equal_batch(spark, sf001):
-    from txrisk.operators import requests as R
     from txrisk.sources.tables import read_table
     from txrisk.streaming import messages as msg
     stream = {(r[0], r[1]): r[4] for r in streams.stream_score(spark, sf001).collect()}

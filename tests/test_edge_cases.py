@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from txrisk import FEATURE_NAMES, schemas
+from txrisk import schemas
 from txrisk.operators import features as feat
 from txrisk.operators import labels as L
 from txrisk.operators import metrics as M
@@ -324,3 +324,10 @@ def test_scoring_stream_restart_with_side_output(spark, sf0001):
     ok = sorted(r[0] for r in spark.read.parquet(replies.path).select("offset").collect())
     bad = sorted(r[0] for r in spark.read.parquet(rejects.path).select("offset").collect())
     assert ok == [i for i in range(12) if i % 3] and bad == [0, 3, 6, 9]
+
+
+def test_second_snapshot_replaces_the_first(spark):
+    path = fresh_path(spark, "snapshot")
+    storage.snapshot_write(spark.createDataFrame([(1,), (2,)], "CUSTOMER_ID long"), path)
+    storage.snapshot_write(spark.createDataFrame([(3,)], "CUSTOMER_ID long"), path)
+    assert [r[0] for r in spark.read.parquet(path).collect()] == [3]

@@ -3,7 +3,6 @@
 import datetime as dt
 
 from txrisk.plans import ingest, screening, simulation
-from txrisk.sources.tables import read_table
 
 
 def plan(df):

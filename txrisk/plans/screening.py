@@ -7,7 +7,6 @@ its result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txrisk import FEATURE_NAMES
 from txrisk.operators import features as feat

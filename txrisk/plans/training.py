@@ -120,6 +120,7 @@ def weekly_training(spark: SparkSession, data_dir: str, model_name: str = "card_
     model = models.from_mllib(lr, scaler, model_name, version, stage="None")
     store = store or fresh_path(spark, "model_store")
     models.save_model(spark, model, f"{store}/models")
+    lr.write().save(f"{store}/mllib/{model_name}/version={version}")
     reg.unionByName(models.models_frame(spark, [model])).write.parquet(f"{store}/registry")
     loaded = models.load_model(spark, f"{store}/models", model_name, version=version)
     scored = models.score_batch(rows, loaded).withColumns({
