@@ -244,3 +244,13 @@ def test_incremental_features_are_standardised(spark, sf001):
     assert np.allclose(arr.mean(axis=0), 0, atol=0.02)
     stds = arr.std(axis=0, ddof=1)
     assert np.all((np.abs(stds - 1) < 0.02) | (stds == 0))
+
+
+def test_sampled_publish_is_the_complete_part_of_the_sample(spark, sf001):
+    sample = {r[0]: r[1] for r in streams.bernoulli_sample(spark, sf001).collect()}
+    published = {r[0]: r[1] for r in streams.sampled_feature_publish(spark, sf001).collect()}
+    complete = {k for k, v in sample.items() if all(x is not None for x in v)}
+    assert set(published) == complete
+    for key, value in published.items():
+        parsed = np.array(json.loads(value), dtype=np.float32)
+        assert (parsed == np.array(sample[key], dtype=np.float32)).all()
