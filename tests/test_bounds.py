@@ -254,3 +254,12 @@ def test_sampled_publish_is_the_complete_part_of_the_sample(spark, sf001):
     for key, value in published.items():
         parsed = np.array(json.loads(value), dtype=np.float32)
         assert (parsed == np.array(sample[key], dtype=np.float32)).all()
+
+
+def test_rate_windows_add_up_to_the_totals(spark, sf001):
+    rates = serving.request_rate_window(spark, sf001).toPandas()
+    totals = serving.outcome_counts(spark, sf001).first()
+    assert rates["requests"].sum() == 3000
+    for c in ["processed", "frauds", "errors", "rejected"]:
+        assert rates[c].sum() == totals[c]
+    assert ((rates["window_end"] - rates["window_start"]).dt.total_seconds() == 60).all()
