@@ -41,3 +41,9 @@ def test_declared_types_are_enforced(spark, tmp_path_factory):
     spark.createDataFrame([(1, 2)], "TRANSACTION_ID int, CUSTOMER_ID long").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         parquet_scan(spark, path, schemas.TRANSACTIONS)
+
+
+def test_holdout_is_a_filter_not_a_join(spark, sf0001):
+    from txrisk.plans import training
+    optimized = training.holdout_except(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in optimized
