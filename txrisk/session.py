@@ -9,14 +9,14 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are planned for. AQE re-plans joins at runtime: it turns
 # a sort-merge join into a broadcast once the real size of a side is known,
-# splits skewed partitions (a hot terminal) and coalesces small ones.
+# splits skewed partitions (a hot terminal) and coalesces small ones. Request
+# bodies keep the last value of a repeated JSON name. Partitioned writes pass
+# dynamic overwrite as a writer option, so the session default is left alone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 
