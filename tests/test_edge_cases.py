@@ -331,3 +331,9 @@ def test_second_snapshot_replaces_the_first(spark):
     storage.snapshot_write(spark.createDataFrame([(1,), (2,)], "CUSTOMER_ID long"), path)
     storage.snapshot_write(spark.createDataFrame([(3,)], "CUSTOMER_ID long"), path)
     assert [r[0] for r in spark.read.parquet(path).collect()] == [3]
+
+
+def test_kafka_records_hold_only_key_and_value(spark):
+    df = spark.createDataFrame([(3, 17, "{}")], "partition int, offset long, value string")
+    rec = msg.kafka_record(df)
+    assert rec.columns == ["key", "value"] and rec.first()["key"] == "3:17"
