@@ -337,3 +337,35 @@ def test_kafka_records_hold_only_key_and_value(spark):
     df = spark.createDataFrame([(3, 17, "{}")], "partition int, offset long, value string")
     rec = msg.kafka_record(df)
     assert rec.columns == ["key", "value"] and rec.first()["key"] == "3:17"
+
+
+def test_counters_resume_across_batches(spark, sf0001):
+    from txrisk.plans.serving import build_lookups, serving_model
+    from txrisk.streaming import requests as sreq
+    customers, terminals = build_lookups(spark, sf0001)
+    model = serving_model(spark, sf0001)
+    src = fresh_path(spark, "requests")
+    work = fresh_path(spark, "counters")
+
+    def publish(first):
+        rows = [(first + i, dt.datetime(2025, 5, 20), str(first + i),
+                 '{"TX_AMOUNT": 10, "TX_TIME_SECONDS": 5, "TERMINAL_ID": 77, "CUSTOMER_ID": 88}')
+                for i in range(3)]
+        spark.createDataFrame(rows, schemas.API_REQUESTS).write.mode("append").parquet(src)
+
+    def run():
+        stream = msg.stream_source(spark, msg.Endpoint(path=src), schema=schemas.API_REQUESTS)
+        counts = sreq.stream_counters(sreq.stream_requests(stream, customers, terminals, model))
+        q = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{work}/cp")
+             .foreachBatch(sreq.update_batches(f"{work}/updates"))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    publish(0)
+    run()
+    publish(10)
+    run()
+    run()
+    got = {(r[0], r[1]): r[2] for r in sreq.latest_counts(spark, f"{work}/updates").collect()}
+    assert got[("customer", 88)] == 6 and got[("terminal", 77)] == 6
+    assert got[("processed", None)] == 6 and got[("errors", None)] == 6
