@@ -49,6 +49,11 @@ def incremental_features(spark: SparkSession, data_dir: str,
     return rows
 
 
+def feature_scale_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date and feature of the feature rows: count, mean and sample deviation."""
+    return ft.feature_drift(feature_rows(spark, data_dir))
+
+
 def complete(rows: DataFrame) -> DataFrame:
     """Feature rows with no null feature."""
     cond = F.lit(True)
