@@ -10,7 +10,7 @@ g AS (SELECT f.*, m.threshold, m.intercept + m.coefficients[1] * CASE WHEN m.std
              + m.coefficients[3] * CASE WHEN m.stds[3] = 0 THEN 0 ELSE (cm - m.means[3]) / m.stds[3] END + m.coefficients[4] * CASE WHEN m.stds[4] = 0 THEN 0 ELSE (tm - m.means[4]) / m.stds[4] END + m.coefficients[5] * CASE WHEN m.stds[5] = 0 THEN 0 ELSE (nt - m.means[5]) / m.stds[5] END
              + m.coefficients[6] * CASE WHEN m.stds[6] = 0 THEN 0 ELSE (rc - m.means[6]) / m.stds[6] END + m.coefficients[7] * CASE WHEN m.stds[7] = 0 THEN 0 ELSE (rt - m.means[7]) / m.stds[7] END AS margin FROM f, m),
 s AS (SELECT *, 1 / (1 + exp(-margin)) AS p,
-             CASE WHEN margin IS NULL THEN NULL WHEN 1 / (1 + exp(-margin)) > threshold THEN 1.0 ELSE 0.0 END AS prediction
+             CASE WHEN margin IS NULL THEN NULL WHEN 1 / (1 + exp(-margin)) > threshold THEN 1.0 ELSE 0.0 END::DOUBLE AS prediction
       FROM g),
 k AS (SELECT count(*) FILTER (WHERE TX_FRAUD = 1 AND prediction = 1) AS n11,
              count(*) FILTER (WHERE TX_FRAUD = 0 AND prediction = 1) AS n01,
