@@ -20,7 +20,8 @@ DAY_MEAN_SECOND = 43200.0
 DAY_STD_SECONDS = 20000.0
 
 
-def customer_profiles(ids: DataFrame, seed: int = DEFAULT_SEED, key: str = "CUSTOMER_ID") -> DataFrame:
+def customer_profiles(ids: DataFrame, seed: int = DEFAULT_SEED,
+                      key: str = "CUSTOMER_ID") -> DataFrame:
     """Home position U(0,100)^2, mean amount U(5,100), std = mean / 2, rate U(0,4)."""
     k = F.col(key)
     mean_amount = F.lit(5.0) + F.lit(95.0) * u("c_mean", k, seed=seed)
@@ -34,7 +35,8 @@ def customer_profiles(ids: DataFrame, seed: int = DEFAULT_SEED, key: str = "CUST
     )
 
 
-def terminal_profiles(ids: DataFrame, seed: int = DEFAULT_SEED, key: str = "TERMINAL_ID") -> DataFrame:
+def terminal_profiles(ids: DataFrame, seed: int = DEFAULT_SEED,
+                      key: str = "TERMINAL_ID") -> DataFrame:
     """Position U(0,100)^2."""
     k = F.col(key)
     return ids.select(
@@ -85,7 +87,8 @@ def expand_transactions(profiles: DataFrame, n_days: int, seed: int = DEFAULT_SE
     ).where((F.col("t") > 0) & (F.col("t") < SECONDS_PER_DAY))
     return rows.select(
         "CUSTOMER_ID", F.col("TERMINAL_ID").cast("bigint"), "TX_AMOUNT",
-        (F.col("t") + F.lit(SECONDS_PER_DAY) * F.col("day")).cast("bigint").alias("TX_TIME_SECONDS"),
+        (F.col("t") + F.lit(SECONDS_PER_DAY) * F.col("day")).cast("bigint")
+        .alias("TX_TIME_SECONDS"),
         F.col("day").cast("int").alias("TX_TIME_DAYS"),
     )
 

@@ -46,7 +46,8 @@ def train_logistic_l2(train: DataFrame, C: float = 1.0, col: str = "scaledFeatur
         margin = F.lit(float(theta[-1]))
         for t, n in zip(theta, names):
             margin = margin + F.lit(float(t)) * F.col(n)
-        step_rows = base.select(*names, "y", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("s"))
+        sigmoid = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+        step_rows = base.select(*names, "y", sigmoid.alias("s"))
         xs = [F.col(n) for n in names] + [F.lit(1.0)]
         sig, y = F.col("s"), F.col("y")
         weight = sig * (F.lit(1.0) - sig)

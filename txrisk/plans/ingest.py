@@ -31,14 +31,18 @@ def _batch_inputs(spark: SparkSession, data_dir: str):
 
 
 def label_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new batch labelled with the three fraud scenarios, inflated amounts and dates included.
+    """
     return L.label_transactions(*_batch_inputs(spark, data_dir))
 
 
 def scenario_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions newly flagged by each scenario in turn, as the labelling run reports them."""
     return L.scenario_counts(L.label_flags(*_batch_inputs(spark, data_dir)))
 
 
 def amount_rule_label(spark: SparkSession, data_dir: str, limit: float = 220.0) -> DataFrame:
+    """Scenario 1 alone: amounts strictly above the limit are fraud."""
     batch = read_table(spark, data_dir, "new_transactions",
                        ["TRANSACTION_ID", "TX_AMOUNT"]).distinct()
     rule = amount_rule(F.col("TX_AMOUNT"), limit)
@@ -47,17 +51,20 @@ def amount_rule_label(spark: SparkSession, data_dir: str, limit: float = 220.0)
 
 
 def compromise_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terminals and cards compromised on each schedule day of the new batch."""
     batch, terminals, customers = _batch_inputs(spark, data_dir)
     return L.compromise_schedule(terminals, customers, L.batch_days(batch))
 
 
 def terminal_compromise_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenario 2 alone: how many terminal compromises each transaction falls in."""
     flags = L.label_flags(*_batch_inputs(spark, data_dir))
     return flags.select("TRANSACTION_ID", "TERMINAL_ID", F.col("hits").cast("int"),
                         F.when(F.col("hits") > 0, 1).otherwise(0).alias("compromised"))
 
 
 def customer_compromise_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenario 3 alone: how many pool days picked each transaction, and its inflated amount."""
     flags = L.label_flags(*_batch_inputs(spark, data_dir))
     return flags.select(
         "TRANSACTION_ID", F.col("picks").cast("int"),
@@ -85,11 +92,14 @@ def ingest_mark(spark: SparkSession, table: str) -> dt.date | None:
 
 def typed_transaction_scan(spark: SparkSession, data_dir: str,
                            columns: list[str] | None = None) -> DataFrame:
+    """The stored transactions read with their declared types, projected onto ``columns``."""
     return read_table(spark, data_dir, "transactions", columns or schemas.TRANSACTION_COLUMNS)
 
 
 def feature_high_water_mark(spark: SparkSession, data_dir: str,
                             default: dt.date | None = None) -> DataFrame:
+    """The latest stored date of the transaction table, or ``default`` when it is missing or empty.
+    """
     default = default or dt.date.today() - dt.timedelta(days=1)
     mark = storage.high_water_mark(spark, table_path(data_dir, "transactions"),
                                    schemas.TRANSACTIONS, default)
@@ -98,10 +108,12 @@ def feature_high_water_mark(spark: SparkSession, data_dir: str,
 
 def incremental_scan(spark: SparkSession, data_dir: str,
                      after: dt.date | None = DEFAULT_AFTER) -> DataFrame:
+    """The stored rows dated strictly after ``after`` (all rows without a mark)."""
     return storage.incremental_scan(read_table(spark, data_dir, "transactions"), after)
 
 
 def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct transactions and frauds in each stored date."""
     return storage.partition_counts(read_table(
         spark, data_dir, "transactions", ["date", "TRANSACTION_ID", "TX_FRAUD"]))
 
@@ -114,6 +126,7 @@ def daily_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` stored transactions in time order, ranked from 1."""
     return storage.preview(read_table(spark, data_dir, "transactions"),
                            ["TX_DATETIME", "TRANSACTION_ID"], n)
 

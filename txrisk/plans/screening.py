@@ -21,6 +21,8 @@ def stored_transactions(spark: SparkSession, data_dir: str, columns=None) -> Dat
 
 
 def customer_mean_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct transaction with its customer's mean amount over all of the customer's rows.
+    """
     tx = stored_transactions(spark, data_dir,
                              ["TRANSACTION_ID", "CUSTOMER_ID", "TX_AMOUNT"])
     return feat.customer_mean(tx).select(
@@ -28,6 +30,8 @@ def customer_mean_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def terminal_mean_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct transaction with its terminal's mean amount over all of the terminal's rows.
+    """
     tx = stored_transactions(spark, data_dir,
                              ["TRANSACTION_ID", "TERMINAL_ID", "TX_AMOUNT"])
     return feat.terminal_mean(tx).select(
@@ -36,6 +40,9 @@ def terminal_mean_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_terminals_exact(spark: SparkSession, data_dir: str,
                              over: str = "customer") -> DataFrame:
+    """Every distinct transaction with the exact number of distinct terminals of its customer (or,
+    with ``over='terminal'``, of its own terminal, which is 1).
+    """
     tx = stored_transactions(spark, data_dir,
                              ["TRANSACTION_ID", "CUSTOMER_ID", "TERMINAL_ID"])
     return feat.distinct_terminals(tx, over=over).select(
@@ -43,6 +50,8 @@ def distinct_terminals_exact(spark: SparkSession, data_dir: str,
 
 
 def distinct_terminals_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct transaction with a HyperLogLog estimate of its customer's distinct terminals.
+    """
     tx = stored_transactions(spark, data_dir,
                              ["TRANSACTION_ID", "CUSTOMER_ID", "TERMINAL_ID"])
     return feat.distinct_terminals(tx, approx=True).select(
@@ -50,6 +59,8 @@ def distinct_terminals_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each amount divided by its customer's and its terminal's mean amount; null when a mean is 0.
+    """
     tx = stored_transactions(spark, data_dir,
                              ["TRANSACTION_ID", "CUSTOMER_ID", "TERMINAL_ID", "TX_AMOUNT"])
     return feat.amount_screen(tx).select(
@@ -57,6 +68,9 @@ def amount_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amount rule, both group means and both ratios of every distinct transaction: which
+    payments are far above their card's and terminal's usual amounts.
+    """
     tx = stored_transactions(spark, data_dir,
                              ["TRANSACTION_ID", "CUSTOMER_ID", "TERMINAL_ID", "TX_AMOUNT"])
     return feat.amount_screen(tx)
@@ -71,15 +85,18 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven model features of every distinct stored transaction, in model order."""
     return feature_rows(spark, data_dir).select("TRANSACTION_ID", "TX_FRAUD", *FEATURE_NAMES)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven features packed into one array per transaction; null when any feature is null."""
     return feat.assemble(feature_rows(spark, data_dir)).select(
         "TRANSACTION_ID", "TX_FRAUD", "features")
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assembled features standardised to mean 0 and sample deviation 1 per position."""
     scaled, _ = scale_arrays(feat.assemble(feature_rows(spark, data_dir)))
     return scaled.select("TRANSACTION_ID", "scaledFeatures")
 

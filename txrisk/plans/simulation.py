@@ -22,31 +22,37 @@ def _profiles(spark: SparkSession, data_dir: str):
 
 
 def customer_profiles_draw(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Fresh synthetic profiles for the stored customer keys."""
     ids = read_table(spark, data_dir, "customer_profiles", ["CUSTOMER_ID"]).distinct()
     return synth.customer_profiles(ids, seed)
 
 
 def terminal_profiles_draw(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Fresh synthetic positions for the stored terminal keys."""
     ids = read_table(spark, data_dir, "terminal_profiles", ["TERMINAL_ID"]).distinct()
     return synth.terminal_profiles(ids, seed)
 
 
 def radius_join(spark: SparkSession, data_dir: str, r: float = spatial.RADIUS) -> DataFrame:
+    """Every (customer, terminal) pair closer than ``r``, with the distance."""
     return spatial.radius_join(*_profiles(spark, data_dir), r)
 
 
 def available_terminals(spark: SparkSession, data_dir: str, r: float = spatial.RADIUS) -> DataFrame:
+    """Every customer with its ascending list of terminals within ``r``."""
     customers, terminals = _profiles(spark, data_dir)
     return spatial.available_terminals(customers, spatial.radius_join(customers, terminals, r))
 
 
 def enriched_profiles(spark: SparkSession, data_dir: str, r: float = spatial.RADIUS) -> DataFrame:
+    """Distinct customer profiles with their nearby-terminal lists."""
     customers, terminals = _profiles(spark, data_dir)
     lists = spatial.available_terminals(customers, spatial.radius_join(customers, terminals, r))
     return customers.join(lists, "CUSTOMER_ID", "left")
 
 
-def profile_snapshot_write(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def profile_snapshot_write(spark: SparkSession, data_dir: str,
+                           target: str | None = None) -> DataFrame:
     """Write the enriched customer profiles as a snapshot replacing the target."""
     target = target or fresh_path(spark, "customer_profiles_snapshot")
     storage.snapshot_write(enriched_profiles(spark, data_dir), target)
@@ -57,14 +63,18 @@ def profile_snapshot_write(spark: SparkSession, data_dir: str, target: str | Non
 
 def transactions_expand(spark: SparkSession, data_dir: str, n_days: int = 7,
                         seed: int = 42) -> DataFrame:
+    """Simulated daily transactions of the stored customers at their nearby terminals."""
     return synth.expand_transactions(enriched_profiles(spark, data_dir), n_days, seed)
 
 
-def time_columns(spark: SparkSession, data_dir: str, origin: dt.datetime = BATCH_ORIGIN) -> DataFrame:
+def time_columns(spark: SparkSession, data_dir: str,
+                 origin: dt.datetime = BATCH_ORIGIN) -> DataFrame:
+    """Simulated transactions with timestamps and dates from the batch origin."""
     return synth.time_columns(transactions_expand(spark, data_dir), origin)
 
 
 def transaction_ids(spark: SparkSession, data_dir: str, start: int = 0) -> DataFrame:
+    """The new batch renumbered with gap-free IDs in time order from ``start``."""
     batch = read_table(spark, data_dir, "new_transactions", [
         "TRANSACTION_ID", "TX_DATETIME", "CUSTOMER_ID"]).distinct()
     numbered = synth.transaction_ids(batch, ["TX_DATETIME", "CUSTOMER_ID", "TRANSACTION_ID"], start)

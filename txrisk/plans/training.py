@@ -32,6 +32,7 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model registry table of a data folder."""
     return models.read_registry(spark, table_path(data_dir, "model_registry"))
 
 
@@ -65,16 +66,19 @@ def complete(rows: DataFrame) -> DataFrame:
 # Splits and samples -------------------------------------------------------
 
 def stratified_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Each distinct transaction kept with probability 0.7 within its fraud class, reproducibly."""
     tx = distinct_rows(read_table(spark, data_dir, "transactions"))
     return splits.stratified_sample(tx, "TX_FRAUD", {0: 0.7, 1: 0.7}, seed)
 
 
 def holdout_except(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test set: every distinct stored row outside the training part (EXCEPT DISTINCT)."""
     tx = read_table(spark, data_dir, "transactions")
     return splits.holdout_except(tx, tx.where(splits.in_train()))
 
 
 def stratified_split_exact(spark: SparkSession, data_dir: str, test: float = 0.3) -> DataFrame:
+    """Train/test labels with exactly ceil(30%) of each fraud class in test."""
     tx = read_table(spark, data_dir, "transactions", ["TRANSACTION_ID", "TX_FRAUD"]).distinct()
     return splits.stratified_split_exact(tx, "TX_FRAUD", test).select(
         "TRANSACTION_ID", "TX_FRAUD", "split")
@@ -92,11 +96,13 @@ def validation_holdout(spark: SparkSession, data_dir: str, days: int = 3,
 # Fitting ------------------------------------------------------------------
 
 def training_rows(spark: SparkSession, data_dir: str):
+    """Complete feature rows of a first feature-table run, and its scaler."""
     rows, scaler = feature_table_rows(spark, data_dir)
     return complete(rows), scaler
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the unpenalised logistic fit on the training part of the feature table."""
     rows, _ = training_rows(spark, data_dir)
     lr = fit.train_logistic(rows.where(splits.in_train()))
     return fit.coefficient_rows(spark, list(lr.coefficients.toArray()), lr.intercept)
@@ -142,6 +148,7 @@ def weekly_training(spark: SparkSession, data_dir: str, model_name: str = "card_
 # Scoring and metrics of the production model -----------------------------
 
 def scored_features(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """Feature rows scored by the production model, or by ``version``."""
     reg = registry(spark, data_dir)
     model = (models.pick(reg, "card_fraud_model", version=version) if version
              else models.production(reg))
@@ -149,11 +156,15 @@ def scored_features(spark: SparkSession, data_dir: str, version: int | None = No
 
 
 def score_batch(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """Raw prediction, probability and predicted class of every feature row under one model
+    version.
+    """
     return scored_features(spark, data_dir, version).select(
         "TRANSACTION_ID", "TX_FRAUD", "rawPrediction", "probability", "prediction")
 
 
 def fraud_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true frauds next to the production model's probability and prediction for them."""
     scored = scored_features(spark, data_dir)
     return scored.where(F.col("TX_FRAUD") == 1).select(
         "TRANSACTION_ID", "TX_FRAUD_SCENARIO", F.col("probability")[1].alias("probability"),
@@ -167,21 +178,25 @@ def _scored_for_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact area under the ROC curve of the production model; null with one class only."""
     value = M.roc_auc(_scored_for_metrics(spark, data_dir))
     return spark.createDataFrame([(value,)], "areaUnderROC double")
 
 
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact trapezoid area under the precision-recall curve of the production model."""
     value = M.pr_auc(_scored_for_metrics(spark, data_dir))
     return spark.createDataFrame([(value,)], "areaUnderPR double")
 
 
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and support-weighted precision, recall and F1 of the production model."""
     scored = scored_features(spark, data_dir).where(F.col("probability").isNotNull())
     return M.weighted_metrics(scored)
 
 
 def class_metrics(spark: SparkSession, data_dir: str, beta: float = 1.0) -> DataFrame:
+    """Confusion counts, precision, recall and F-beta of the production model per class."""
     scored = scored_features(spark, data_dir).where(F.col("probability").isNotNull())
     return M.class_metrics(scored, beta)
 
@@ -261,6 +276,7 @@ def _paired_replicates(spark, data_dir, replicates, seed):
 
 def bootstrap_f1(spark: SparkSession, data_dir: str, version: int | None = None,
                  replicates: int = V.REPLICATES, seed: int = 42) -> DataFrame:
+    """Fraud-class F1 of one model on each of ``replicates`` resamples of the validation rows."""
     reg = registry(spark, data_dir)
     model = (models.pick(reg, "card_fraud_model", version=version) if version
              else models.production(reg))
@@ -272,12 +288,14 @@ def bootstrap_f1(spark: SparkSession, data_dir: str, version: int | None = None,
 
 def compare_models(spark: SparkSession, data_dir: str, replicates: int = V.REPLICATES,
                    seed: int = 42) -> DataFrame:
+    """The one-sided t-test that the production model's bootstrap F1 is below the newest model's."""
     reps = _paired_replicates(spark, data_dir, replicates, seed)[3]
     return V.compare_models(reps)
 
 
 def bootstrap_difference_interval(spark: SparkSession, data_dir: str,
                                   replicates: int = V.REPLICATES, seed: int = 42) -> DataFrame:
+    """Mean, 95% percentile interval and share above 0 of the newest model's paired F1 gain."""
     reps = _paired_replicates(spark, data_dir, replicates, seed)[3]
     return V.difference_interval(reps)
 
@@ -304,7 +322,8 @@ def champion_challenger_validation(spark: SparkSession, data_dir: str,
     test = V.t_test_columns(F.col("mc"), F.col("mn"), F.col("sc") * F.col("sc"),
                             F.col("sn") * F.col("sn"), F.col("b"))
     row = stats.select("*", test["t"].alias("t"), test["p_value"].alias("p")).first()
-    promoted = row["p"] is not None and row["p"] < V.ALPHA and challenger.version != champion.version
+    distinct_rivals = challenger.version != champion.version
+    promoted = row["p"] is not None and row["p"] < V.ALPHA and distinct_rivals
     target = target or fresh_path(spark, "registry")
     V.promote(reg, row["p"] if promoted else 1.0).write.parquet(target)
     out = [("champion", champion.version, row["mc"], row["sc"], row["t"], row["p"], promoted),
