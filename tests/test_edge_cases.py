@@ -369,3 +369,19 @@ def test_counters_resume_across_batches(spark, sf0001):
     got = {(r[0], r[1]): r[2] for r in sreq.latest_counts(spark, f"{work}/updates").collect()}
     assert got[("customer", 88)] == 6 and got[("terminal", 77)] == 6
     assert got[("processed", None)] == 6 and got[("errors", None)] == 6
+
+
+def test_replayed_batch_replaces_its_first_attempt(spark, sf0001):
+    from txrisk.operators import models
+    from txrisk.plans.training import registry
+    model = models.newest(registry(spark, sf0001))
+    work = fresh_path(spark, "replay")
+    replies = msg.Endpoint(path=f"{work}/outb")
+    rejects = msg.Endpoint(path=f"{work}/rejected")
+    run = msg.scoring_batches(replies, rejects, model)
+    batch = spark.createDataFrame(
+        [(0, i, dt.datetime(2025, 5, 20), "inb", "[0,0,0,0,0,0,1]") for i in range(4)],
+        schemas.FEATURE_MESSAGES)
+    run(batch, 0)
+    run(batch, 0)
+    assert spark.read.parquet(replies.path).count() == 4

@@ -72,8 +72,9 @@ def customer_compromise_label(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("picks") > 0, 1).otherwise(0).alias("compromised"))
 
 
-def daily_ingest(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Label the new batch and store it in the partitioned table at ``table``.
+def daily_ingest(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Label the new batch and store it in the partitioned table at ``table``
+    (a new table in the work folder when none is given).
 
     Only the dates present in the labelled batch are replaced, even when the
     batch holds only late rows of a date; the files of every other date are
@@ -81,6 +82,7 @@ def daily_ingest(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     run, one per transaction; its latest date is the new mark.
     """
     labelled = L.label_transactions(*_batch_inputs(spark, data_dir))
+    table = table or fresh_path(spark, "transactions_table")
     storage.partition_overwrite(labelled, table)
     return storage.read_partitioned(spark, table, schemas.TRANSACTIONS).distinct()
 

@@ -109,8 +109,12 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_logistic_l2(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
-    """The split is taken over every distinct transaction; rows with a null
-    feature are left out of the training part afterwards."""
+    """Coefficients of the L2-penalised logistic fit, intercept penalised too,
+    on the exact stratified training split.
+
+    The split is taken over every distinct transaction; rows with a null
+    feature are left out of the training part afterwards.
+    """
     rows, _ = feature_table_rows(spark, data_dir)
     split = splits.stratified_split_exact(rows, "TX_FRAUD", 0.3)
     train = materialize(spark, complete(split.where(F.col("split") == "train")).select(
