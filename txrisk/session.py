@@ -44,10 +44,8 @@ def work_root(spark: SparkSession) -> str:
         raise ValueError(
             "spark.checkpoint.dir must name a folder shared by the cluster"
         )
-    root = tempfile.mkdtemp(prefix="txrisk-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txrisk-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
