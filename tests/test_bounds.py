@@ -263,3 +263,33 @@ def test_rate_windows_add_up_to_the_totals(spark, sf001):
     for c in ["processed", "frauds", "errors", "rejected"]:
         assert rates[c].sum() == totals[c]
     assert ((rates["window_end"] - rates["window_start"]).dt.total_seconds() == 60).all()
+
+
+def test_metrics_equal_mllib(spark, sf001):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    scored = training.scored_features(spark, sf001).where(F.col("probability").isNotNull())
+    from txrisk.operators import metrics
+    ours = {r["metric"]: r["value"] for r in metrics.weighted_metrics(scored).collect()}
+    data = scored.select(F.col("TX_FRAUD").cast("double").alias("label"), "prediction")
+    for metric in ["accuracy", "weightedPrecision", "weightedRecall", "f1"]:
+        mllib = MulticlassClassificationEvaluator(metricName=metric).evaluate(data)
+        assert ours[metric] == pytest.approx(mllib, rel=1e-12)
+
+
+def test_registry_scoring_equals_mllib_transform(spark, sf001):
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from txrisk.operators import splits
+    from txrisk.operators import training as fit
+    rows, scaler = training.training_rows(spark, sf001)
+    lr = fit.train_logistic(rows.where(splits.in_train()))
+    model = models.from_mllib(lr, scaler, "card_fraud_model", 99)
+    ours = models.score_batch(rows, model).select(
+        "TRANSACTION_ID", F.col("probability")[1].alias("p"), "prediction")
+    theirs = lr.transform(rows.withColumn("v", array_to_vector("scaledFeatures"))).select(
+        "TRANSACTION_ID", vector_to_array("probability")[1].alias("q"),
+        F.col("prediction").alias("mllib_prediction"))
+    both = ours.join(theirs, "TRANSACTION_ID").toPandas()
+    assert len(both) == rows.count()
+    assert np.allclose(both["p"], both["q"], rtol=1e-9, atol=1e-12)
+    differ = both["prediction"] != both["mllib_prediction"]
+    assert ((both.loc[differ, "q"] - 0.5).abs() < 1e-9).all()
