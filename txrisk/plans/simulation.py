@@ -6,8 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from txrisk import schemas
-from txrisk.operators import spatial, synth
+from txrisk.operators import labels, spatial, synth
 from txrisk.session import fresh_path
 from txrisk.sources import storage
 from txrisk.sources.tables import read_table
@@ -79,3 +81,27 @@ def transaction_ids(spark: SparkSession, data_dir: str, start: int = 0) -> DataF
         "TRANSACTION_ID", "TX_DATETIME", "CUSTOMER_ID"]).distinct()
     numbered = synth.transaction_ids(batch, ["TX_DATETIME", "CUSTOMER_ID", "TRANSACTION_ID"], start)
     return numbered.select("TRANSACTION_ID", "TX_DATETIME", "new_id")
+
+
+def simulated_daily_batch(spark: SparkSession, data_dir: str, n_days: int = 7,
+                          origin: dt.datetime = BATCH_ORIGIN, start_id: int = 0,
+                          seed: int = 42) -> DataFrame:
+    """The daily simulation end to end, from the stored profile keys.
+
+    New profiles are drawn for the customer and terminal keys, each customer
+    gets its terminals within the radius, ``n_days`` of transactions are
+    simulated and stamped from ``origin``, numbered gap-free in time order
+    from ``start_id`` and labelled with the three fraud scenarios. The result
+    has the stored table's layout, ready for the date-partitioned write.
+    """
+    customer_ids = read_table(spark, data_dir, "customer_profiles", ["CUSTOMER_ID"]).distinct()
+    terminal_ids = read_table(spark, data_dir, "terminal_profiles", ["TERMINAL_ID"]).distinct()
+    customers = synth.customer_profiles(customer_ids, seed)
+    terminals = synth.terminal_profiles(terminal_ids, seed)
+    lists = spatial.available_terminals(customers, spatial.radius_join(customers, terminals))
+    batch = synth.time_columns(
+        synth.expand_transactions(customers.join(lists, "CUSTOMER_ID"), n_days, seed), origin)
+    order = ["TX_DATETIME", "CUSTOMER_ID", "TERMINAL_ID", "TX_AMOUNT"]
+    numbered = synth.transaction_ids(batch, order, start_id, out="TRANSACTION_ID")
+    raw = numbered.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_TRANSACTIONS.fields])
+    return labels.label_transactions(raw, terminal_ids, customer_ids, seed=seed)
