@@ -127,6 +127,14 @@ def daily_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.fraud_summary(tx)
 
 
+def terminal_fraud_ranking(spark: SparkSession, data_dir: str, min_transactions: int = 50,
+                           k: int = 20) -> DataFrame:
+    """The terminals with the highest fraud rate among the busy ones, for investigators."""
+    tx = read_table(spark, data_dir, "transactions",
+                    ["TRANSACTION_ID", "TERMINAL_ID", "TX_FRAUD"]).distinct()
+    return storage.terminal_fraud_ranking(tx, min_transactions, k)
+
+
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` stored transactions in time order, ranked from 1."""
     return storage.preview(read_table(spark, data_dir, "transactions"),

@@ -92,6 +92,25 @@ def fraud_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def terminal_fraud_ranking(df: DataFrame, min_transactions: int = 50, k: int = 20) -> DataFrame:
+    """The ``k`` terminals with the highest fraud rate among those with at least
+    ``min_transactions`` rows; ties by more frauds, then the lower ID.
+
+    Per-terminal counts are partially aggregated in each task, so the hot
+    gateway terminal never sits in one task, and the top-k is taken per
+    partition before the final merge.
+    """
+    per_terminal = df.groupBy("TERMINAL_ID").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(F.col("TX_FRAUD") == 1).alias("frauds"),
+    ).where(F.col("transactions") >= F.lit(min_transactions))
+    ranked = per_terminal.withColumn("fraud_rate", F.col("frauds") / F.col("transactions"))
+    order = [F.col("fraud_rate").desc(), F.col("frauds").desc(), F.col("TERMINAL_ID")]
+    top = ranked.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
+                      "TERMINAL_ID", "transactions", "frauds", "fraud_rate")
+
+
 def preview(df: DataFrame, order: list[str], n: int = 10) -> DataFrame:
     """First ``n`` rows in ``order`` with their rank from 1.
 
