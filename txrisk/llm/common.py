@@ -65,8 +65,9 @@ def per_text(docs: DataFrame, keep: list[str], make: Callable[[], Callable[[byte
             for at in range(0, batch.num_rows, ROWS_PER_BATCH):
                 part = batch.slice(at, ROWS_PER_BATCH)
                 results = [function(text) for text in part.column(width).to_pylist()]
-                yield emit([part.column(i).to_pylist() for i in range(width)]
-                           + [list(values) for values in zip(*results)], arrow)
+                made = [pa.array(list(values), field.type) for values, field in zip(zip(*results), list(arrow)[width:])]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(i).cast(arrow.field(i).type) for i in range(width)] + made, schema=arrow)
 
     return docs.select(*keep, text_bytes().alias("_text_bytes")).mapInArrow(run, schema)
 

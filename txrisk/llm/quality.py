@@ -100,8 +100,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, usable: Column, rows: int
     return weights
 
 
-def quality_scores(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """(doc_id, score) for every row; a higher score from 0 to 1 means better text.
+def quality_scores(docs: DataFrame, weights: np.ndarray, keep: str = "doc_id") -> DataFrame:
+    """(``keep``, score) for every row; a higher score from 0 to 1 means better text.
 
     Null and empty texts get the score of the constant feature.
     """
@@ -116,4 +116,4 @@ def quality_scores(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
         return score
 
-    return per_text(docs, ["doc_id"], make, "score double")
+    return per_text(docs, [keep], make, "score double")

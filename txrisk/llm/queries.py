@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from txrisk.llm.common import table
 from txrisk.llm.contamination import contaminated_passages
+from txrisk.llm.language_model import text_scores
+from txrisk.llm.neighbours import nearest_neighbours
 from txrisk.llm.packing import pack_documents
+from txrisk.llm.personal_data import KINDS, personal_data
 from txrisk.llm.quality import quality_scores, train_quality
 from txrisk.llm.sharding import balanced_shards
 from txrisk.llm.simhash import near_duplicates
@@ -69,3 +72,25 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = train_quality(docs, table(spark, data_dir, "labels"), ~in_fold(5))
     return quality_scores(docs, weights).select(
         "doc_id", in_fold(5).alias("held_out"), "score", (F.col("score") >= KEPT_QUALITY).cast("int").alias("predicted"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest vectors by cosine of every fiftieth vector, among all others."""
+    return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a digest of the rules' spans, and all spans."""
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("rule_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return personal_data(table(spark, data_dir, "documents")).select(
+        "doc_id", *map(count, KINDS), F.sha2(listed("rule_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from those outside the held-out tenth."""
+    return text_scores(table(spark, data_dir, "documents"), in_fold(10))
