@@ -50,8 +50,8 @@ def poisson(rate: Column, uniform: Column) -> Column:
 
     Spark has no Poisson quantile, and a higher-order SQL loop over the terms
     is interpreted row by row; this is a vectorised (Arrow batch) pandas UDF
-    running the same search over whole columns. Exact for rates up to about
-    700, where exp(-rate) is still a normal double. The function is local so
+    running the same search over whole columns. Rates above 700 are refused,
+    since exp(-rate) is no longer a normal double there. The function is local so
     that it is shipped to the workers by value.
     """
     def quantile(r: pd.Series, v: pd.Series) -> pd.Series:
@@ -59,6 +59,8 @@ def poisson(rate: Column, uniform: Column) -> Column:
         uu = v.to_numpy(dtype=float, na_value=np.nan)
         missing = np.isnan(lam) | np.isnan(uu)
         lam = np.where(missing, 0.0, lam)
+        if np.max(lam, initial=0.0) > 700:
+            raise ValueError("Poisson rates above 700 cannot be drawn exactly")
         pmf = np.exp(-lam)
         cdf = pmf.copy()
         count = np.zeros(len(lam), dtype=np.int64)

@@ -70,25 +70,24 @@ def terminal_mean(tx: DataFrame, name: str = "terminal_mean") -> DataFrame:
     return join_on(tx, means, "TERMINAL_ID")
 
 
-# Relative standard deviation of the distinct-terminal sketch. Below the 0.05
-# the features were specified with; at 0.05 the sketch has 512 registers and a
-# card with 6 terminals can come out as 5, while 0.03 (2048 registers, about
-# 1.6 KB of fixed state per card) keeps small counts within a few percent.
-SKETCH_RSD = 0.03
+# Log2 of the registers of the distinct-terminal sketch. Its standard error is
+# about 1.6%, and counts of a few terminals are exact, so that even among many
+# cards no small count is far off.
+SKETCH_LG_K = 12
 
 
 def distinct_terminals(
-    tx: DataFrame, over: str = "customer", approx: bool = False, rsd: float = SKETCH_RSD,
+    tx: DataFrame, over: str = "customer", approx: bool = False, lg_k: int = SKETCH_LG_K,
     name: str = "distinct_terminals",
 ) -> DataFrame:
     """Every row with the number of distinct terminals in its group.
 
     ``over="customer"`` counts a card's terminals. ``over="terminal"`` counts
     within the row's own terminal, which is always 1. ``approx`` uses a
-    HyperLogLog++ sketch with relative standard deviation ``rsd``.
+    HyperLogLog sketch with 2^``lg_k`` registers.
     """
     key = {"customer": "CUSTOMER_ID", "terminal": "TERMINAL_ID"}[over]
-    count = (F.approx_count_distinct("TERMINAL_ID", rsd) if approx
+    count = (F.hll_sketch_estimate(F.hll_sketch_agg("TERMINAL_ID", lg_k)) if approx
              else F.count_distinct("TERMINAL_ID"))
     counts = tx.groupBy(key).agg(count.cast("bigint").alias(name))
     return join_on(tx, counts, key)

@@ -176,7 +176,7 @@ def label_flags(tx: DataFrame, terminal_ids: DataFrame, customer_ids: DataFrame,
     days = batch_days(tx) if days is None else days
     schedule = Schedule.collect(compromise_schedule(terminal_ids, customer_ids, days, seed=seed))
     thresholds = pool_thresholds(tx, schedule, seed=seed)
-    distinct = tx.dropDuplicates(["TRANSACTION_ID"])
+    distinct = tx.distinct()
     return distinct.withColumns({
         "s1": F.when(F.col("TX_AMOUNT") > F.lit(limit), 1).otherwise(0),
         "hits": terminal_hits(schedule),

@@ -9,8 +9,9 @@ Python worker. Models fitted with MLlib are turned into the same row.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,6 +108,31 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     return parquet_scan(spark, path, schemas.MODEL_REGISTRY)
 
 
+def lasting_registry(spark: SparkSession, path: str, first: DataFrame) -> DataFrame:
+    """The registry kept at ``path``, started from the rows of ``first`` where there is none.
+
+    The table only grows. Every change appends the rows it alters under a
+    higher change number, and the latest row of a version counts.
+    """
+    log = schemas.MODEL_REGISTRY.fieldNames()
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        first.select(*log, F.lit(0).alias("change")).write.parquet(path)
+        rows = spark.read.parquet(path)
+    latest = F.max_by(F.struct(*log), "change").alias("row")
+    return rows.groupBy("model_name", "version").agg(latest).select("row.*")
+
+
+def record_changes(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Append new versions or changed rows to the registry kept at ``path``."""
+    last = spark.read.parquet(path).agg(F.max("change")).first()[0]
+    rows.select(*schemas.MODEL_REGISTRY.fieldNames(),
+                F.lit((last or 0) + 1).alias("change")).write.mode("append").parquet(path)
+
+
 def pick(registry: DataFrame, model_name: str, version: int | None = None,
          stage: str | None = None) -> LogisticModel:
     """Load one model row: by version, by stage, or else the highest version."""
@@ -141,8 +167,13 @@ def save_model(spark: SparkSession, model: LogisticModel, root: str) -> str:
 
 
 def load_model(spark: SparkSession, root: str, model_name: str, version: int | None = None,
-               stage: str | None = None) -> LogisticModel:
-    """Load a stored model by version number or by stage name."""
+               stage: str | None = None, registry: DataFrame | None = None) -> LogisticModel:
+    """Load a stored model by version number or by stage name.
+
+    With a registry, the stage is looked up there, where promotion changes it.
+    """
+    if stage is not None and registry is not None:
+        version, stage = pick(registry, model_name, stage=stage).version, None
     if version is not None:
         rows = spark.read.parquet(f"{root}/{model_name}/version={version}").withColumn(
             "version", F.lit(version))
@@ -162,7 +193,3 @@ def from_mllib(lr_model, scaler: Scaler, model_name: str, version: int,
         tuple(float(x) for x in lr_model.coefficients.toArray()),
         float(lr_model.intercept), threshold, dt.datetime.now().replace(microsecond=0),
     )
-
-
-def restage(model: LogisticModel, stage: str) -> LogisticModel:
-    return replace(model, stage=stage)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -21,7 +23,10 @@ def train_logistic(train: DataFrame, col: str = "scaledFeatures", label: str = "
     """Unpenalised binary logistic regression with an intercept and no class weights."""
     lr = LogisticRegression(featuresCol="v", labelCol="y", regParam=0.0, maxIter=max_iter,
                             tol=tol, family="binomial")
-    return lr.fit(_vectors(train, col, label))
+    model = lr.fit(_vectors(train, col, label))
+    if model.summary.totalIterations >= max_iter:
+        warnings.warn(f"the logistic fit had not converged after {max_iter} iterations", RuntimeWarning)
+    return model
 
 
 def train_logistic_l2(train: DataFrame, C: float = 1.0, col: str = "scaledFeatures",
@@ -63,6 +68,8 @@ def train_logistic_l2(train: DataFrame, C: float = 1.0, col: str = "scaledFeatur
         theta = theta - step
         if np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(theta))):
             break
+    else:
+        warnings.warn(f"the penalised fit had not converged after {max_iter} steps", RuntimeWarning)
     return [float(v) for v in theta[:-1]], float(theta[-1])
 
 

@@ -37,7 +37,7 @@ def prediction_cells(scored: DataFrame, label: str, predictions: list[str]) -> l
 def bootstrap_f1(spark: SparkSession, cells: list[tuple], names: list[str],
                  replicates: int = REPLICATES, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rows (replicate, f1_<name>...) of fraud-class F1 on full-size resamples."""
-    keys = np.array([c[:-1] for c in cells], dtype=np.int64).reshape(len(cells), -1)
+    keys = np.array([c[:-1] for c in cells], dtype=np.int64).reshape(len(cells), len(names) + 1)
     counts = np.array([c[-1] for c in cells], dtype=np.int64)
     total = int(counts.sum())
     probs = counts / total if total else counts.astype(float)

@@ -126,17 +126,21 @@ def train_logistic_l2(spark: SparkSession, data_dir: str, C: float = 1.0) -> Dat
 def weekly_training(spark: SparkSession, data_dir: str, model_name: str = "card_fraud_model",
                     store: str | None = None) -> DataFrame:
     """Fit on the training part, register the model as a new version with stage
-    None, reload it by version and report train and test metrics."""
+    None, reload it by version and report train and test metrics.
+
+    ``store`` keeps the registry, the models and their metrics from run to run;
+    its registry starts from the data folder's.
+    """
     rows, scaler = training_rows(spark, data_dir)
     lr = fit.train_logistic(rows.where(splits.in_train()))
-    reg = registry(spark, data_dir)
+    store = store or fresh_path(spark, "model_store")
+    reg = models.lasting_registry(spark, f"{store}/registry", registry(spark, data_dir))
     version = (reg.where(F.col("model_name") == model_name)
                .agg(F.max("version")).first()[0] or 0) + 1
     model = models.from_mllib(lr, scaler, model_name, version, stage="None")
-    store = store or fresh_path(spark, "model_store")
     models.save_model(spark, model, f"{store}/models")
     lr.write().save(f"{store}/mllib/{model_name}/version={version}")
-    reg.unionByName(models.models_frame(spark, [model])).write.parquet(f"{store}/registry")
+    models.record_changes(spark, f"{store}/registry", models.models_frame(spark, [model]))
     loaded = models.load_model(spark, f"{store}/models", model_name, version=version)
     scored = models.score_batch(rows, loaded).withColumns({
         "p": F.col("probability")[1],
@@ -145,8 +149,8 @@ def weekly_training(spark: SparkSession, data_dir: str, model_name: str = "card_
     scored = materialize(spark, scored.select("TRANSACTION_ID", "TX_FRAUD", "p", "prediction",
                                               "split"), "weekly_scored")
     report = M.evaluation_report(scored)
-    report.withColumn("version", F.lit(version)).write.parquet(f"{store}/metrics")
-    return spark.read.parquet(f"{store}/metrics").drop("version")
+    report.write.parquet(f"{store}/metrics/version={version}")
+    return spark.read.parquet(f"{store}/metrics/version={version}")
 
 
 # Scoring and metrics of the production model -----------------------------
@@ -262,13 +266,27 @@ def validation_rows(spark: SparkSession, data_dir: str, days: int = 3) -> DataFr
     return rows.where(F.col("date") > F.lit(top - dt.timedelta(days=days)))
 
 
-def _rivals(spark: SparkSession, data_dir: str):
-    reg = registry(spark, data_dir)
+def kept_registry(spark: SparkSession, data_dir: str, target: str | None) -> DataFrame:
+    """The registry kept at ``target``, or the data folder's without one."""
+    first = registry(spark, data_dir)
+    return models.lasting_registry(spark, target, first) if target else first
+
+
+def promote_in(spark: SparkSession, reg: DataFrame, p_value: float, target: str) -> DataFrame:
+    """Apply the promotion decision to the registry kept at ``target`` and read it back."""
+    old = reg.select("model_name", "version", F.col("stage").alias("_old"))
+    changed = V.promote(reg, p_value).join(old, ["model_name", "version"]).where("stage <> _old")
+    models.record_changes(spark, target, changed)
+    return models.lasting_registry(spark, target, reg)
+
+
+def _rivals(spark: SparkSession, data_dir: str, target: str | None = None):
+    reg = kept_registry(spark, data_dir, target)
     return reg, models.production(reg), models.newest(reg)
 
 
-def _paired_replicates(spark, data_dir, replicates, seed):
-    reg, champion, challenger = _rivals(spark, data_dir)
+def _paired_replicates(spark, data_dir, replicates, seed, target=None):
+    reg, champion, challenger = _rivals(spark, data_dir, target)
     rows = validation_rows(spark, data_dir)
     a = models.score_batch(rows, champion).withColumnRenamed("prediction", "pa").drop(
         "rawPrediction", "probability")
@@ -306,18 +324,22 @@ def bootstrap_difference_interval(spark: SparkSession, data_dir: str,
 
 def promote_model(spark: SparkSession, data_dir: str, p_value: float = 1.0,
                   target: str | None = None) -> DataFrame:
-    """Apply the decision and write the registry back (to ``target``)."""
-    reg = V.promote(registry(spark, data_dir), p_value)
+    """Apply the decision and write it back to the registry kept at ``target``."""
     target = target or fresh_path(spark, "registry")
-    reg.write.parquet(target)
-    return spark.read.parquet(target).select("model_name", "version", "stage")
+    reg = kept_registry(spark, data_dir, target)
+    return promote_in(spark, reg, p_value, target).select("model_name", "version", "stage")
 
 
 def champion_challenger_validation(spark: SparkSession, data_dir: str,
                                    replicates: int = V.REPLICATES, seed: int = 42,
                                    target: str | None = None) -> DataFrame:
-    """Bootstrap both models on the last three dates, t-test, promote if better."""
-    reg, champion, challenger, reps = _paired_replicates(spark, data_dir, replicates, seed)
+    """Bootstrap both models on the last three dates, t-test, promote if better.
+
+    With ``target``, the registry kept there names the rivals and takes the
+    promotion; pass the one that training adds its models to.
+    """
+    target = target or fresh_path(spark, "registry")
+    reg, champion, challenger, reps = _paired_replicates(spark, data_dir, replicates, seed, target)
     reps = materialize(spark, reps, "replicates")
     stats = reps.agg(
         F.avg("f1_champion").alias("mc"), F.avg("f1_challenger").alias("mn"),
@@ -328,8 +350,7 @@ def champion_challenger_validation(spark: SparkSession, data_dir: str,
     row = stats.select("*", test["t"].alias("t"), test["p_value"].alias("p")).first()
     distinct_rivals = challenger.version != champion.version
     promoted = row["p"] is not None and row["p"] < V.ALPHA and distinct_rivals
-    target = target or fresh_path(spark, "registry")
-    V.promote(reg, row["p"] if promoted else 1.0).write.parquet(target)
+    promote_in(spark, reg, row["p"] if promoted else 1.0, target)
     out = [("champion", champion.version, row["mc"], row["sc"], row["t"], row["p"], promoted),
            ("challenger", challenger.version, row["mn"], row["sn"], row["t"], row["p"], promoted)]
     return spark.createDataFrame(out, "role string, version int, f1_mean double, f1_sd double, "
