@@ -112,7 +112,9 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), text_bytes().alias("_text"))
     vocabulary = stored(count_words(texts.where("NOT held_out").select("_text")), "word-counts")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    shared = vocabulary.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toPandas()
+    # Written first, so that tasks choose the top words and not the driver.
+    shared = stored(vocabulary.orderBy(F.desc("n"), "word").limit(SHARED_WORDS), "top-words").toPandas().sort_values(
+        ["n", "word"], ascending=[False, True])
     keys, counts = shared["word"].to_numpy(np.int64), shared["n"].to_numpy(np.int64)
     # One text in so many is used for training; the share follows from the number of ends.
     ends = int(counts[keys == word_key(END)].sum())
