@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txrisk.llm.common import per_text
-from txrisk.llm.tokens import CACHED_PIECES, byte_letters
+from txrisk.llm.tokens import byte_letters
 
+# Words whose counts a worker process remembers, about 250 bytes each.
+CACHED_WORDS = 2_000_000
 # The characters with the Unicode property White_Space.
 WHITE = "\t-\r \x85\xa0  -     　"
 SPACES = re.compile(f"[{WHITE}]+")
@@ -139,7 +141,7 @@ class PrefixCounts(dict):
         units = UNITS.findall(text)
         if not units:
             return np.zeros(0, np.int32)
-        if len(self) > CACHED_PIECES:
+        if len(self) > CACHED_WORDS:
             self.clear()
             self.apart.clear()
         counts = np.frombuffer(b"".join(map(self.__getitem__, units)), np.int32)
