@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -28,8 +28,9 @@ CACHED_WORDS = 2_000_000
 WHITE = "\t-\r \x85\xa0  -     　"
 SPACES = re.compile(f"[{WHITE}]+")
 UNITS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-WORD_THEN_SIGNS = re.compile(r"( ?[A-Za-z]+)([.,;:!?*&%$#|()\"]+)")
-PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+WORD_THEN_SIGNS = re.compile(rf"( ?[{LATIN}]+)([.,;:!?*&%$#|()\"]+)")
+PLAIN_WORD = re.compile(f" ?[{LATIN}]+")
 
 
 class Borders(dict):
@@ -78,7 +79,6 @@ class PrefixCounts(dict):
             settings = json.load(source)
         self.specials = [t["content"] for t in settings["added_tokens"] if t["special"]]
         self.vocabulary = settings["model"]["vocab"]
-        self.longest = max(map(len, self.vocabulary))
         self.apart = Borders([tuple(m.split(" ") if isinstance(m, str) else m)
                               for m in settings["model"]["merges"]])
         self.letters = byte_letters()
@@ -92,16 +92,17 @@ class PrefixCounts(dict):
         counts, last, at = [0], [""], 0
         for end in range(1, len(spelled) + 1):
             # Exactly one start fits; the last token growing by a character is the likeliest.
-            for start in chain((at,), range(end - 1, max(0, end - self.longest) - 1, -1)):
-                token = spelled[start:end]
-                if token in vocabulary and (not start or apart[last[start], token]):
-                    break
-            counts.append(counts[start] + 1)
+            token = spelled[at:end]
+            if token not in vocabulary or (at and not apart[last[at], token]):
+                for at in range(end - 1, -1, -1):
+                    token = spelled[at:end]
+                    if token in vocabulary and (not at or apart[last[at], token]):
+                        break
+            counts.append(counts[at] + 1)
             last.append(token)
-            at = start
         if len(spelled) == len(text):
             return counts[1:]
-        return [counts[end] for end in np.cumsum([len(c.encode()) for c in text])]
+        return [counts[end] for end in accumulate(len(c.encode()) for c in text)]
 
     def __missing__(self, unit: str) -> bytes:
         parts = WORD_THEN_SIGNS.fullmatch(unit)
