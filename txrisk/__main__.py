@@ -2,6 +2,7 @@
 
     python -m txrisk label_transactions /data/payments --out /data/out/labelled
     python -m txrisk amount_screen /data/payments --show 20
+    python -m txrisk daily_ingest /data/payments --set table=/data/payments/by_date
 """
 
 from __future__ import annotations
@@ -31,9 +32,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding the <table>.parquet tables")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="a text parameter of the job, such as the folder of a table")
     args = parser.parse_args(argv)
+    settings = dict(pair.split("=", 1) for pair in args.set)
     spark = configure(SparkSession.builder.appName(f"txrisk-{args.job}").getOrCreate())
-    result = find_job(args.job)(spark, args.data_dir)
+    result = find_job(args.job)(spark, args.data_dir, **settings)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show:

@@ -116,7 +116,7 @@ def feature_columns(tx: DataFrame, over: str = "customer", approx: bool = False)
     ``distinct_terminals``); the default is the exact count per customer.
     """
     key = {"customer": "CUSTOMER_ID", "terminal": "TERMINAL_ID"}[over]
-    distinct = (F.approx_count_distinct("TERMINAL_ID", SKETCH_RSD) if approx
+    distinct = (F.hll_sketch_estimate(F.hll_sketch_agg("TERMINAL_ID", SKETCH_LG_K)) if approx
                 else F.count_distinct("TERMINAL_ID")).cast("bigint")
     customers = tx.groupBy("CUSTOMER_ID").agg(
         F.avg("TX_AMOUNT").alias("f_mean_customer_TX_AMOUNT"),
