@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -178,6 +179,17 @@ def test_personal_data_spans_and_redaction(spark, docs, texts):
     assert [r[0] for r in table.select(personal_data.redacted("text", "spans")).collect()] == ["é [EMAIL], [IP]", "none"]
 
 
+def test_rare_formats_count_beside_a_very_common_one(spark):
+    # Made-up features: the second one tells true candidates from others.
+    formats = spark.range(60).select(F.array(F.col("id").cast("double"), (F.col("id") % 2).cast("double")).alias("features"))
+    first = F.row_number().over(Window.orderBy(F.xxhash64("features"))) == 1
+    known = formats.withColumn("copies", F.when(first, 20_000).otherwise(1)).select(
+        F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies").cast("long"))).alias("row"), F.col("features")[1].cast("int").alias("label"), "features")
+    loose = spark.createDataFrame([(-1, None, [30.5, 1.0]), (-2, None, [30.5, 0.0])], known.schema)
+    candidates = known.union(loose).withColumn("span", F.lit("span"))
+    assert [r.row for r in personal_data.chosen_candidates(candidates).collect()] == [-1]
+
+
 def test_gradients_of_the_recurrent_model():
     rng = np.random.default_rng(1)
     model = recurrent.GatedModel(np.arange(recurrent.WORDS, 0, -1.0), 1000.0)

@@ -38,8 +38,6 @@ CUES = {"email": {"email", "mail", "contact", "write"}, "ip": {"ip", "host", "se
         "card": {"card", "visa", "mastercard", "credit", "payment"},
         "phone": {"phone", "tel", "telephone", "call", "mobile", "fax"}}
 CONTEXT = 24
-# Candidates that the trees learn from, half of them for calibration.
-TRAINING_CANDIDATES = 20_000
 PRECISION = 0.99
 SPAN = "struct<kind:string,start:int,end:int>"
 
@@ -120,32 +118,36 @@ def spans_and_candidates(text: bytes) -> tuple[list[dict], list[dict]]:
     return spans, candidates
 
 
-def calibrated_threshold(scored: list[tuple[float, int]]) -> float:
+def calibrated_threshold(scored: list[tuple[float, int, int]]) -> float:
     """The lowest score from which on the share of true candidates is at least PRECISION.
 
+    Each distinct score comes with its numbers of true and of all candidates.
     Above 1, so that nothing passes, if there is no such score.
     """
-    best, true = 2.0, 0
-    scored = sorted(scored, reverse=True)
-    for count, (score, label) in enumerate(scored, 1):
-        true += label
-        if true >= PRECISION * count and (count == len(scored) or scored[count][0] < score):
+    best, true, count = 2.0, 0, 0
+    for score, more_true, more in sorted(scored, reverse=True):
+        true, count = true + more_true, count + more
+        if true >= PRECISION * count:
             best = score
     return best
 
 
 def chosen_candidates(candidates: DataFrame) -> DataFrame:
-    """The loose candidates that the trees accept. Without both kinds of examples there are none."""
-    known = candidates.where("label IS NOT NULL").select("label", "features").withColumn(
-        "draw", F.xxhash64("features")).orderBy("draw", "label").limit(TRAINING_CANDIDATES)
-    known = stored(known.select(F.col("label").cast("double"), array_to_vector("features").alias("features"),
-                                (F.col("draw") % 2 == 0).alias("fits")), "known-candidates")
+    """The loose candidates that the trees accept. Without both kinds of examples there are none.
+
+    Every labelled candidate counts: equal ones are one example with their
+    number as its weight. Half of the distinct formats are for calibration.
+    """
+    known = candidates.where("label IS NOT NULL").groupBy("features", "label").agg(F.count(F.lit(1)).alias("n"))
+    known = stored(known.select(F.col("label").cast("double"), array_to_vector("features").alias("features"), "n",
+                                (F.xxhash64("features") % 2 == 0).alias("fits")), "known-candidates")
     loose = candidates.where("label IS NULL")
     if known.where("fits").agg(F.count_distinct("label")).first()[0] < 2 or loose.isEmpty():
         return loose.select("row", "span").limit(0)
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(known.where("fits"))
+    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7, weightCol="n").fit(known.where("fits"))
     score = vector_to_array("probability")[1]
-    held = model.transform(known.where("NOT fits")).select(score, F.col("label").cast("int")).collect()
+    held = model.transform(known.where("NOT fits")).groupBy(score.alias("score")).agg(
+        F.sum(F.col("n") * F.col("label").cast("int")), F.sum("n")).collect()
     threshold = calibrated_threshold([tuple(row) for row in held])
     return model.transform(loose.withColumn("features", array_to_vector("features"))).where(
         score >= threshold).select("row", "span")
