@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
-from txrisk.llm import contamination, neighbours, packing, personal_data, recurrent, token_files
+from txrisk.llm import contamination, language_model, neighbours, packing, personal_data, recurrent, token_files
 from txrisk.llm.components import component_roots
 from txrisk.llm.language_model import text_scores
 from txrisk.llm.quality import quality_scores, train_quality
@@ -220,6 +220,20 @@ def test_scores_against_counts(docs, texts):
         assert row.base_score == pytest.approx(base) and np.isfinite(row.score) and row.score < 0
 
 
+def test_the_recurrent_model_learns_from_every_training_text(spark, monkeypatch):
+    # Made-up texts: each has one word of its own, which stays in the parameters where it was read.
+    docs = spark.createDataFrame([(i, f"own{i} " * 9) for i in range(3000)], "doc_id long, text string").repartition(3)
+    models, trained = [], language_model.trained_model
+    monkeypatch.setattr(language_model, "trained_model", lambda *given: models.append((given[1], trained(*given))) or models[0][1])
+    text_scores(docs, F.col("doc_id") >= 2900)
+    keys, model = models[0]
+    start = recurrent.GatedModel(np.zeros(0), 0.0).parameters["inputs"]
+    changed = (model.parameters["inputs"] != start).any(axis=1)
+    ranks = {key: rank for rank, key in enumerate(keys)}
+    # Output weights start at zero, so the first window of each task leaves the inputs as they are.
+    assert np.mean([changed[ranks[language_model.word_key(f"own{i}".encode())]] for i in range(2900)]) > 0.94
+
+
 def test_quality_is_learned(spark):
     rng = random.Random(9)
     rows = [(i, sentence(rng, 60) if i % 3 else " ".join(w + "###" for w in sentence(rng, 60).split()), int(bool(i % 3)))

@@ -3,7 +3,9 @@
 Word counts over the whole training part give a unigram score, and the
 frequencies of the rare words that the recurrent model keeps in one class.
 Counts of the most frequent words travel to every task in an array of fixed
-size; the others are joined.
+size; the others are joined. The recurrent model learns from every text of the
+training part: tasks train copies of it side by side, which are averaged
+between rounds.
 """
 
 from __future__ import annotations
@@ -20,12 +22,15 @@ from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from txrisk.llm.common import emit, fold_case, stored, text_bytes
-from txrisk.llm.recurrent import RARE, WORDS, GatedModel
+from txrisk.llm.recurrent import RARE, WORDS, GatedModel, model_of
 
 # Frequent words whose counts every task holds, 16 bytes each.
 SHARED_WORDS = 200_000
-# Documents the recurrent model is trained on, chosen by a hash of their ids.
-TRAINING_DOCUMENTS = 1500
+# Shares of the training texts, after each of which the copies of the recurrent model are averaged.
+ROUNDS = 4
+# Words that a copy is trained on at a time, and parameters that are averaged in one row.
+WORDS_PER_FIT = 1_000_000
+PIECE = 8192
 SMOOTHING = 0.1
 # Words held by a task at a time.
 WORDS_AT_ONCE = 3_000_000
@@ -81,22 +86,55 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def trained_model(texts: DataFrame, keys: np.ndarray, counts: np.ndarray, total: int) -> GatedModel:
-    """A model fitted in one task to a bounded sample of texts (draw, text)."""
-    top = counts[:WORDS]
+def trained_copies(texts: DataFrame, keys: np.ndarray, model: GatedModel) -> DataFrame:
+    """(piece, words, data): the parameters of a copy of the model for each partition, trained on its texts."""
+    given = texts.sparkSession.sparkContext.broadcast((keys, model.flat()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, model = WordNumbers(keys[:WORDS]), GatedModel(top, total - top.sum())
-        found = sorted((draw, text.as_py()) for batch in batches
-                       for draw, text in zip(batch.column(0).to_pylist(), batch.column(1)))
-        words = [numbers.of(text) for _, text in found]
-        model.train([np.where(w < 0, RARE, w) for w in words])
-        names, values = zip(*model.parameters.items())
-        yield pa.RecordBatch.from_pydict({"name": list(names), "data": [v.tobytes() for v in values]})
-
-    model = GatedModel(top, total - top.sum())
-    for name, data in texts.coalesce(1).mapInArrow(run, "name string, data binary").collect():
-        model.parameters[name] = np.frombuffer(data, np.float32).reshape(model.parameters[name].shape)
+        known_keys, flat = given.value
+        numbers, copy = WordNumbers(known_keys), model_of(flat)
+        held, size, trained = [], 0, 0
+        for batch in batches:
+            for text in batch.column(0):
+                words = numbers.of(text.as_py())
+                held.append(np.where(words < 0, RARE, words))
+                size += len(words)
+                if size >= WORDS_PER_FIT:
+                    copy.train(held)
+                    held, size, trained = [], 0, trained + size
+        if held:
+            copy.train(held)
+        if trained + size:
+            flat = copy.flat()
+            pieces = [flat[at:at + PIECE].tobytes() for at in range(0, len(flat), PIECE)]
+            yield pa.RecordBatch.from_pydict({
+                "piece": pa.array(range(len(pieces)), pa.int32()), "words": pa.array([trained + size] * len(pieces), pa.int64()),
+                "data": pieces})
+
+    return texts.mapInArrow(run, "piece int, words long, data binary")
+
+
+def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(piece, data) with the mean of each piece, weighted by the words behind it."""
+    sums: dict = {}
+    for batch in batches:
+        for piece, words, data in zip(*(column.to_pylist() for column in batch.columns)):
+            total, count = sums.get(piece, (0.0, 0))
+            sums[piece] = total + words * np.frombuffer(data, np.float32).astype(np.float64), count + words
+    yield pa.RecordBatch.from_pydict({
+        "piece": pa.array(sums, pa.int32()),
+        "data": pa.array([(total / count).astype(np.float32).tobytes() for total, count in sums.values()], pa.binary())})
+
+
+def trained_model(texts: DataFrame, keys: np.ndarray, counts: np.ndarray, total: int) -> GatedModel:
+    """A model fitted to all texts (draw, text), each read in the round that its draw falls to."""
+    model = GatedModel(counts[:WORDS], total - counts[:WORDS].sum())
+    for number in range(ROUNDS):
+        share = texts.where(F.pmod("draw", F.lit(ROUNDS)) == number).select("_text")
+        pieces = trained_copies(share, keys[:WORDS], model).repartition("piece").mapInArrow(
+            averaged, "piece int, data binary").collect()
+        if pieces:
+            model = model_of(np.concatenate([np.frombuffer(data, np.float32) for _, data in sorted(pieces)]))
     return model
 
 
@@ -116,11 +154,8 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     shared = stored(vocabulary.orderBy(F.desc("n"), "word").limit(SHARED_WORDS), "top-words").toPandas().sort_values(
         ["n", "word"], ascending=[False, True])
     keys, counts = shared["word"].to_numpy(np.int64), shared["n"].to_numpy(np.int64)
-    # One text in so many is used for training; the share follows from the number of ends.
-    ends = int(counts[keys == word_key(END)].sum())
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    sample = texts.where("NOT held_out").where(draw * ends < TRAINING_DOCUMENTS * 1_000_000)
-    model = trained_model(sample.select(F.xxhash64("doc_id"), "_text"), keys, counts, total)
+    training = texts.where("NOT held_out").select(F.xxhash64("doc_id", "_text").alias("draw"), "_text")
+    model = trained_model(training, keys, counts, total)
     given = docs.sparkSession.sparkContext.broadcast((keys, np.log10(counts + SMOOTHING), model))
     schema = to_arrow_schema(StructType.fromDDL(PARTS))
 

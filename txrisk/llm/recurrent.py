@@ -17,7 +17,8 @@ CLASSES = 64
 WORDS = CLASS_SIZE * CLASSES
 RARE, START = WORDS, WORDS + 1
 WINDOW = 32
-STREAMS = 64
+# Streams that are trained on side by side; fewer words have fewer, so that they give enough steps.
+STREAMS = 128
 # Texts of similar length that are scored together; their states fit a processor's cache.
 SIDE_BY_SIDE = 512
 EMPTY = -1e9
@@ -57,6 +58,12 @@ class GatedModel:
             "classes": np.zeros((HIDDEN, CLASSES + 1)), "class_bias": classes,
             "words": np.zeros((CLASSES, HIDDEN, CLASS_SIZE)), "word_bias": words.reshape(CLASSES, -1)}
         self.parameters = {name: value.astype(np.float32) for name, value in self.parameters.items()}
+        # Sums of squared gradients, by which training shortens its steps.
+        self.squares = {name: np.full_like(value, 1e-3) for name, value in self.parameters.items()}
+
+    def flat(self) -> np.ndarray:
+        """All parameters in one row."""
+        return np.concatenate([value.ravel() for value in self.parameters.values()])
 
     def step(self, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and the reset gate, update gate, candidate and recurrent part behind it."""
@@ -110,7 +117,7 @@ class GatedModel:
         loss = -self.log_probabilities(np.concatenate([s[1] for s in steps]), targets.ravel(), found).sum()
         outer = found.pop("states").reshape(len(inputs), -1, HIDDEN)
         found["state"], found["inputs"] = np.zeros_like(self.parameters["state"]), np.zeros_like(self.parameters["inputs"])
-        later = np.zeros_like(state)
+        later, by_inputs = np.zeros_like(state), np.zeros((*inputs.shape, 3 * HIDDEN), state.dtype)
         for at in range(len(steps) - 1, -1, -1):
             before, _, reset, update, candidate, carried = steps[at]
             slope = outer[at] + later
@@ -118,39 +125,38 @@ class GatedModel:
             by_update = slope * (before - candidate) * update * (1 - update)
             by_reset = by_candidate * carried * reset * (1 - reset)
             by_carried = np.concatenate([by_reset, by_update, by_candidate * reset], axis=1)
-            np.add.at(found["inputs"], inputs[at], np.concatenate([by_reset, by_update, by_candidate], axis=1))
+            by_inputs[at] = np.concatenate([by_reset, by_update, by_candidate], axis=1)
             found["state"] += before.T @ by_carried
             later = (slope * update + by_carried @ self.parameters["state"].T) * goes_on[at][:, None]
+        order = np.argsort(inputs, axis=None, kind="stable")
+        words, starts = np.unique(inputs.ravel()[order], return_index=True)
+        found["inputs"][words] = np.add.reduceat(by_inputs.reshape(-1, 3 * HIDDEN)[order], starts)
         return float(loss), state, found
 
-    def train(self, texts: list[np.ndarray], epochs: int = 2, rate: float = 0.05) -> list[float]:
-        """Fit to texts of word numbers; returns each epoch's mean loss per word.
+    def train(self, texts: list[np.ndarray], rate: float = 0.05) -> float:
+        """Fit to texts of word numbers in one pass; returns the mean loss per word.
 
-        The texts are laid in a row and cut into parallel streams. Gradients
-        reach back over one window, and the state is carried to the next.
+        The texts are laid in a row and cut into parallel streams, the last one
+        filled up from the start. Gradients reach back over one window, and the
+        state is carried to the next. Later calls go on with smaller steps.
         """
-        words = np.concatenate(texts) if texts else np.zeros(0, np.int64)
-        length = len(words) // STREAMS
-        if not length:
-            return []
+        words = np.concatenate(texts)
+        streams = min(STREAMS, 1 + int(len(words) ** 0.5) // 6)
+        length = -(-len(words) // streams)
         starts = np.zeros(len(words), bool)
         starts[np.cumsum([0] + [len(text) for text in texts[:-1]])] = True
         before = np.where(starts, START, np.roll(words, 1))
-        targets, inputs, goes_on = (x[:length * STREAMS].reshape(STREAMS, -1).T for x in (words, before, (~starts).astype(np.float32)))
-        squares = {name: np.full_like(value, 1e-3) for name, value in self.parameters.items()}
-        losses = []
-        for _ in range(epochs):
-            state, total = np.zeros((STREAMS, HIDDEN), np.float32), 0.0
-            for at in range(0, length, WINDOW):
-                window = slice(at, at + WINDOW)
-                loss, state, found = self.slopes(inputs[window], targets[window], goes_on[window], state)
-                total += loss
-                for name, slope in found.items():
-                    slope = slope / targets[window].size
-                    squares[name] += slope * slope
-                    self.parameters[name] -= rate * slope / np.sqrt(squares[name])
-            losses.append(total / (length * STREAMS))
-        return losses
+        targets, inputs, goes_on = (np.resize(x, (streams, length)).T for x in (words, before, (~starts).astype(np.float32)))
+        state, total = np.zeros((streams, HIDDEN), np.float32), 0.0
+        for at in range(0, length, WINDOW):
+            window = slice(at, at + WINDOW)
+            loss, state, found = self.slopes(inputs[window], targets[window], goes_on[window], state)
+            total += loss
+            for name, slope in found.items():
+                slope /= targets[window].size
+                self.squares[name] += slope * slope
+                self.parameters[name] -= rate * slope / np.sqrt(self.squares[name])
+        return total / (length * streams)
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """The natural log-probability of each whole text, read from start to end."""
@@ -185,3 +191,12 @@ class GatedModel:
             logs = self.log_probabilities(np.concatenate(states), np.concatenate(targets))
             totals += np.bincount(np.concatenate(rows), logs, len(texts))
         return totals
+
+
+def model_of(flat: np.ndarray) -> GatedModel:
+    """A model with the parameters that ``flat`` returned, ready to be trained further."""
+    model, at = GatedModel(np.zeros(0), 0.0), 0
+    for name, value in model.parameters.items():
+        model.parameters[name] = flat[at:at + value.size].reshape(value.shape).copy()
+        at += value.size
+    return model
