@@ -25,9 +25,14 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("document"), "text")
 
 
-def without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """Documents whose doc_id is not in ``dropped``; those without an id stay."""
-    return docs.join(stored(dropped.select("doc_id").distinct(), name), "doc_id", "left_anti").select(docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """Rows as one column beside a stored number of their own, since ids may be missing or repeated."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
+
+
+def without(rows: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    """The documents of numbered rows whose number is not in ``dropped``."""
+    return rows.join(stored(dropped.select("row").distinct(), name), "row", "left_anti").select("document.*")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,11 +42,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return without(docs, near_duplicates(docs).where("doc_id <> component_id"), "duplicates")
+    """The row with the smallest doc_id of each group; one without an id only if no other has one."""
+    rows = numbered(docs)
+    doc_id = F.col("document.doc_id")
+    order = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "row")
+    groups = near_duplicates(rows.select(order.alias("doc_id"), F.col("document.text").alias("text")))
+    return without(rows, groups.where("doc_id.row <> component_id.row").select("doc_id.row"), "duplicates")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return without(docs, contaminated_passages(docs, table(spark, data_dir, "benchmark")), "contaminated")
+    rows = numbered(docs)
+    found = contaminated_passages(rows.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text")),
+                                  table(spark, data_dir, "benchmark"))
+    return without(rows, found.select(F.col("doc_id").alias("row")), "contaminated")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

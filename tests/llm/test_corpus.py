@@ -261,3 +261,16 @@ def test_pipeline_keeps_columns_and_reduces(spark, data_root):
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
     packed = corpus_pipeline.run(spark, folder)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
+
+
+def test_pipeline_tells_rows_apart_without_ids(spark, tmp_path):
+    rng = random.Random(8)
+    one, two, three, leaked = (sentence(rng, 80) for _ in range(4))
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # Made-up rows: repeated with their id, copied without one, and different texts under one id.
+    rows = [(5, one), (5, one), (None, two), (None, two), (3, one), (7, three), (7, leaked), (None, leaked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, one), (None, two), (7, three), (7, leaked)], key=str)
+    clean = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(rows[:6], key=str)
