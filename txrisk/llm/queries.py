@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm.common import table
+from txrisk.llm.common import stored, table
 from txrisk.llm.contamination import contaminated_passages
 from txrisk.llm.language_model import text_scores
+from txrisk.llm.languages import detected_languages, learn_languages
+from txrisk.llm.lexical_search import ranked_documents
 from txrisk.llm.neighbours import nearest_neighbours
 from txrisk.llm.packing import pack_documents
 from txrisk.llm.personal_data import KINDS, personal_data
@@ -17,6 +21,7 @@ from txrisk.llm.simhash import near_duplicates
 from txrisk.llm.token_counts import prefix_token_counts
 from txrisk.llm.token_files import read_token_files, write_token_files
 from txrisk.llm.tokens import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
+from txrisk.llm.vector_codes import vector_codes
 from txrisk.session import fresh_path
 
 KEPT_QUALITY = 0.3
@@ -61,9 +66,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(table(spark, data_dir, "documents"), SEQUENCE_TOKENS, tokenizer_path(WORD_TOKENIZER))
 
 
-def in_fold(folds: int) -> Column:
+def in_fold(folds: int, fold: int = 0) -> Column:
     """Whether a document belongs to the held-out fold of several; a null id never does."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(False))
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +99,26 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document, learned from those outside the held-out tenth."""
     return text_scores(table(spark, data_dir, "documents"), in_fold(10))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector as eight codebook entries, with the errors of the vector and of its label."""
+    coded, books = vector_codes(table(spark, data_dir, "embeddings"), ["vec_id", "label"])
+    coded = stored(coded, "vector-codes")
+    label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the two thirds that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    return detected_languages(docs, learn_languages(docs, ~in_fold(3, 1)), ["doc_id"]).select(
+        "doc_id", in_fold(3, 1).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return ranked_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
