@@ -7,7 +7,7 @@ import pandas as pd
 
 TABLES = ["customer_profiles", "terminal_profiles", "transactions", "new_transactions",
           "feature_messages", "api_requests", "model_registry"]
-PLAN_MODULES = ["ingest", "screening", "serving", "simulation", "streams", "training"]
+PLAN_MODULES = ["ingest", "screening", "serving", "simulation", "streams", "training", "risk", "cycle"]
 
 
 def job(name):

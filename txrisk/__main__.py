@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from txrisk.session import configure
 
-MODULES = ["ingest", "screening", "serving", "simulation", "streams", "training"]
+MODULES = ["ingest", "screening", "serving", "simulation", "streams", "training", "risk", "cycle"]
 
 
 def find_job(name: str):

@@ -2,35 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def _area(scored: DataFrame, score: str, label: str, metric: str,
-          both_classes: bool | None = None) -> float | None:
-    if both_classes is None:
-        counts = scored.agg(F.count_if(F.col(label) == 1).alias("pos"),
-                            F.count_if(F.col(label) != 1).alias("neg")).first()
-        both_classes = bool(counts["pos"]) and bool(counts["neg"])
-    if not both_classes:
-        return None
-    data = scored.select(F.col(score).cast("double").alias("s"),
-                         F.col(label).cast("double").alias("y"))
-    # numBins=0 keeps every distinct score as a threshold: the exact curve.
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="s", labelCol="y", metricName=metric, numBins=0)
-    return float(evaluator.evaluate(data))
+from txrisk.operators.curves import areas, score_cuts
 
 
 def roc_auc(scored: DataFrame, score: str = "p", label: str = "TX_FRAUD") -> float | None:
     """Area under the exact ROC curve (ties count half); None with one class only."""
-    return _area(scored, score, label, "areaUnderROC")
+    return areas(score_cuts(scored, score=score, label=label)).first()["areaUnderROC"]
 
 
 def pr_auc(scored: DataFrame, score: str = "p", label: str = "TX_FRAUD") -> float | None:
     """Trapezoid area under the exact precision-recall curve, from recall 0."""
-    return _area(scored, score, label, "areaUnderPR")
+    return areas(score_cuts(scored, score=score, label=label)).first()["areaUnderPR"]
 
 
 def _safe(num: Column, den: Column) -> Column:
@@ -61,6 +46,12 @@ def _class_figures(c: str) -> dict[str, Column]:
     return {"tp": tp, "fp": fp, "fn": fn, "precision": precision, "recall": recall}
 
 
+def class_precision_recall(cells: DataFrame, c: str = "1") -> DataFrame:
+    """Add ``precision`` and ``recall`` of class ``c`` to confusion counts; a zero denominator gives 0."""
+    figures = _class_figures(c)
+    return cells.withColumns({name: figures[name] for name in ("precision", "recall")})
+
+
 def fbeta(precision: Column, recall: Column, beta: float = 1.0) -> Column:
     b2 = beta * beta
     return _safe(F.lit(1 + b2) * precision * recall, F.lit(b2) * precision + recall)
@@ -111,20 +102,15 @@ def evaluation_report(scored: DataFrame, split: str = "split", score: str = "p",
                       label: str = "TX_FRAUD", prediction: str = "prediction") -> DataFrame:
     """Rows (split, metric, value): both areas and the weighted metrics per split.
 
-    The scored rows should be cached by the caller: each split reads them for
-    its two curves and all splits share one confusion aggregation.
+    The scored rows should be stored by the caller: one pass sorts their scores
+    for the areas of all splits, another counts the confusion cells.
     """
-    spark = scored.sparkSession
-    classes = scored.groupBy(split).agg(
-        (F.count_if(F.col(label) == 1) > 0) & (F.count_if(F.col(label) != 1) > 0)).collect()
-    areas = []
-    for s, both in sorted(classes, key=lambda r: r[0]):
-        part = scored.where(F.col(split) == s)
-        areas.append((s, "areaUnderROC", _area(part, score, label, "areaUnderROC", both)))
-        areas.append((s, "areaUnderPR", _area(part, score, label, "areaUnderPR", both)))
-    curve_rows = spark.createDataFrame(areas, "split string, metric string, value double")
+    curves = areas(score_cuts(scored, [split], score, label), [split]).select(
+        F.col(split).alias("split"), F.explode(F.array(*(
+            F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("areaUnderROC", "areaUnderPR")
+        ))).alias("r")).select("split", "r.*")
     wide = weighted_columns(confusion(scored, label, prediction, [split]))
     weighted = wide.select(F.col(split).alias("split"), F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in WEIGHTED
     ])).alias("r")).select("split", "r.*")
-    return curve_rows.unionByName(weighted)
+    return curves.unionByName(weighted)

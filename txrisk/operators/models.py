@@ -187,9 +187,16 @@ def from_mllib(lr_model, scaler: Scaler, model_name: str, version: int,
                stage: str = "None", threshold: float = 0.5,
                names: list[str] | None = None) -> LogisticModel:
     """A registry model from an MLlib logistic fit on standardised features."""
+    return logistic_model(lr_model.coefficients.toArray(), lr_model.intercept, scaler, model_name, version, stage,
+                          threshold, names)
+
+
+def logistic_model(coefficients, intercept: float, scaler: Scaler, model_name: str, version: int,
+                   stage: str = "None", threshold: float = 0.5, names: list[str] | None = None) -> LogisticModel:
+    """A registry model from the weights of a fit on standardised features."""
     return LogisticModel(
         model_name, version, stage, tuple(names or FEATURE_NAMES),
         tuple(float(x) for x in scaler.means), tuple(float(x) for x in scaler.stds),
-        tuple(float(x) for x in lr_model.coefficients.toArray()),
-        float(lr_model.intercept), threshold, dt.datetime.now().replace(microsecond=0),
+        tuple(float(x) for x in coefficients), float(intercept), threshold,
+        dt.datetime.now().replace(microsecond=0),
     )

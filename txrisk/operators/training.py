@@ -1,10 +1,12 @@
-"""Fitting logistic fraud models with MLlib."""
+"""Fitting logistic fraud models: with MLlib, and by Newton steps where MLlib lacks the form."""
 
 from __future__ import annotations
 
 import warnings
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -73,6 +75,68 @@ def train_logistic_l2(train: DataFrame, C: float = 1.0, col: str = "scaledFeatur
     return [float(v) for v in theta[:-1]], float(theta[-1])
 
 
+def fit_growing(rows: DataFrame, names: list[str], folds: list[int], fold: str = "fold", label: str = "TX_FRAUD",
+                max_iter: int = 60, tol: float = 1e-8) -> dict[int, tuple[list[float], float]]:
+    """For each of ``folds`` the unpenalised logistic fit over all rows of earlier folds.
+
+    All fits take their Newton steps together: one pass over the rows sums loss,
+    gradient and Hessian of every fold, and only these sums reach the driver. A
+    step that makes a fit worse is halved. Rows must have no nulls and should be
+    stored, as each step reads them. Where the classes can be separated, no
+    finite optimum exists and the weights are those at which the loss stops
+    falling. Returns (weights, intercept) by fold.
+    """
+    moments = rows.agg(*(f(n) for n in names for f in (F.avg, F.stddev_samp))).first()
+    means, sds = np.array([v or 0.0 for v in moments[::2]]), np.array([v or 1.0 for v in moments[1::2]])
+    size = len(names) + 1
+    width = 1 + size + size * size
+
+    def totals_at(points: np.ndarray) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((len(folds), width))
+            for batch in batches:
+                own, y, *values = (column.to_numpy() for column in batch.columns)
+                order = own.argsort(kind="stable")
+                x = np.column_stack([*((v - m) / s for v, m, s in zip(values, means, sds)), np.ones(len(y))])[order]
+                y, ends = y[order], np.searchsorted(own[order], folds)
+                for i, end in enumerate(ends):
+                    past, margin = x[:end], x[:end] @ points[i]
+                    chance = 1 / (1 + np.exp(-np.clip(margin, -700, 700)))
+                    sums[i, 0] += (np.logaddexp(0, margin) - y[:end] * margin).sum()
+                    sums[i, 1:size + 1] += past.T @ (chance - y[:end])
+                    sums[i, size + 1:] += ((past * (chance * (1 - chance))[:, None]).T @ past).ravel()
+            yield pa.RecordBatch.from_pydict({"slot": np.arange(sums.size), "total": sums.ravel()})
+
+        found = rows.select(F.col(fold).cast("int"), F.col(label).cast("double"), *(F.col(n).cast("double") for n in names)
+                            ).mapInArrow(add_up, "slot long, total double").groupBy("slot").agg(F.sum("total")).collect()
+        sums = np.zeros(len(folds) * width)
+        for slot, total in found:
+            sums[slot] = total
+        return sums.reshape(len(folds), width)
+
+    points, best = np.zeros((len(folds), size)), np.zeros((len(folds), size))
+    steps, losses, open_ = np.zeros((len(folds), size)), np.full(len(folds), np.inf), np.ones(len(folds), bool)
+    for _ in range(max_iter):
+        if not open_.any():
+            break
+        for i, sums in enumerate(totals_at(points)):
+            if not open_[i]:
+                continue
+            if sums[0] > losses[i] + 1e-9 * (1 + losses[i]):
+                steps[i] /= 2
+            else:
+                settled = losses[i] - sums[0] < tol * (1e-3 + sums[0])
+                best[i], losses[i] = points[i], sums[0]
+                hessian = sums[size + 1:].reshape(size, size)
+                steps[i] = np.linalg.lstsq(hessian, sums[1:size + 1], rcond=1e-12)[0]
+                open_[i] = not settled
+            points[i] = best[i] - steps[i]
+    else:
+        warnings.warn(f"some of the logistic fits had not converged after {max_iter} steps", RuntimeWarning)
+    weights = best[:, :-1] / sds
+    return {k: (w.tolist(), float(b - w @ means)) for k, w, b in zip(folds, weights, best[:, -1])}
+
+
 def coefficient_rows(spark, weights: list[float], intercept: float,
                      names: list[str] | None = None) -> DataFrame:
     """Rows (term, coefficient): the intercept and one per feature."""

@@ -31,7 +31,8 @@ def prediction_cells(scored: DataFrame, label: str, predictions: list[str]) -> l
         F.col(p).cast("int").alias(f"p{i}") for i, p in enumerate(predictions)]
     rows = scored.select(*cols).groupBy(*[c for c in ["y"] + [
         f"p{i}" for i in range(len(predictions))]]).count().collect()
-    return [tuple(r[:-1]) + (int(r["count"]),) for r in rows]
+    # In a fixed order, so that a seed gives the same resamples however the rows were partitioned.
+    return sorted((tuple(r[:-1]) + (int(r["count"]),) for r in rows), key=str)
 
 
 def bootstrap_f1(spark: SparkSession, cells: list[tuple], names: list[str],

@@ -139,8 +139,9 @@ def weekly_training(spark: SparkSession, data_dir: str, model_name: str = "card_
                .agg(F.max("version")).first()[0] or 0) + 1
     model = models.from_mllib(lr, scaler, model_name, version, stage="None")
     models.save_model(spark, model, f"{store}/models")
-    lr.write().save(f"{store}/mllib/{model_name}/version={version}")
     models.record_changes(spark, f"{store}/registry", models.models_frame(spark, [model]))
+    # Only now is the version taken, so that a run stopped before never blocks the next one.
+    lr.write().save(f"{store}/mllib/{model_name}/version={version}")
     loaded = models.load_model(spark, f"{store}/models", model_name, version=version)
     scored = models.score_batch(rows, loaded).withColumns({
         "p": F.col("probability")[1],
@@ -287,13 +288,29 @@ def _rivals(spark: SparkSession, data_dir: str, target: str | None = None):
 
 def _paired_replicates(spark, data_dir, replicates, seed, target=None):
     reg, champion, challenger = _rivals(spark, data_dir, target)
-    rows = validation_rows(spark, data_dir)
+    reps = paired_f1(spark, validation_rows(spark, data_dir), champion, challenger, replicates, seed)
+    return reg, champion, challenger, reps
+
+
+def paired_f1(spark: SparkSession, rows: DataFrame, champion: models.LogisticModel,
+              challenger: models.LogisticModel, replicates: int, seed: int) -> DataFrame:
+    """Fraud-class F1 of both models on the same resamples of ``rows``."""
     a = models.score_batch(rows, champion).withColumnRenamed("prediction", "pa").drop(
         "rawPrediction", "probability")
     both = models.score_batch(a, challenger).withColumnRenamed("prediction", "pb")
     cells = V.prediction_cells(both, "TX_FRAUD", ["pa", "pb"])
-    reps = V.bootstrap_f1(spark, cells, ["champion", "challenger"], replicates, seed)
-    return reg, champion, challenger, reps
+    return V.bootstrap_f1(spark, cells, ["champion", "challenger"], replicates, seed)
+
+
+def f1_figures(spark: SparkSession, reps: DataFrame) -> dict[str, float | None]:
+    """Mean and deviation of both models' F1 and the t-test that the champion's is lower."""
+    stats = materialize(spark, reps, "replicates").agg(
+        F.avg("f1_champion").alias("f1_champion"), F.avg("f1_challenger").alias("f1_challenger"),
+        F.stddev_samp("f1_champion").alias("sd_champion"), F.stddev_samp("f1_challenger").alias("sd_challenger"),
+        F.count(F.lit(1)).alias("b"))
+    test = V.t_test_columns(F.col("f1_champion"), F.col("f1_challenger"), F.col("sd_champion") * F.col("sd_champion"),
+                            F.col("sd_challenger") * F.col("sd_challenger"), F.col("b"))
+    return stats.select("*", test["t"].alias("t"), test["p_value"].alias("p_value")).drop("b").first().asDict()
 
 
 def bootstrap_f1(spark: SparkSession, data_dir: str, version: int | None = None,
@@ -340,18 +357,11 @@ def champion_challenger_validation(spark: SparkSession, data_dir: str,
     """
     target = target or fresh_path(spark, "registry")
     reg, champion, challenger, reps = _paired_replicates(spark, data_dir, replicates, seed, target)
-    reps = materialize(spark, reps, "replicates")
-    stats = reps.agg(
-        F.avg("f1_champion").alias("mc"), F.avg("f1_challenger").alias("mn"),
-        F.stddev_samp("f1_champion").alias("sc"), F.stddev_samp("f1_challenger").alias("sn"),
-        F.count(F.lit(1)).alias("b"))
-    test = V.t_test_columns(F.col("mc"), F.col("mn"), F.col("sc") * F.col("sc"),
-                            F.col("sn") * F.col("sn"), F.col("b"))
-    row = stats.select("*", test["t"].alias("t"), test["p_value"].alias("p")).first()
+    found = f1_figures(spark, reps)
     distinct_rivals = challenger.version != champion.version
-    promoted = row["p"] is not None and row["p"] < V.ALPHA and distinct_rivals
-    promote_in(spark, reg, row["p"] if promoted else 1.0, target)
-    out = [("champion", champion.version, row["mc"], row["sc"], row["t"], row["p"], promoted),
-           ("challenger", challenger.version, row["mn"], row["sn"], row["t"], row["p"], promoted)]
+    promoted = found["p_value"] is not None and found["p_value"] < V.ALPHA and distinct_rivals
+    promote_in(spark, reg, found["p_value"] if promoted else 1.0, target)
+    out = [(role, model.version, found[f"f1_{role}"], found[f"sd_{role}"], found["t"], found["p_value"], promoted)
+           for role, model in (("champion", champion), ("challenger", challenger))]
     return spark.createDataFrame(out, "role string, version int, f1_mean double, f1_sd double, "
                                       "t double, p_value double, promoted boolean")
