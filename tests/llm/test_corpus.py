@@ -19,8 +19,8 @@ from txrisk.llm.language_model import text_scores
 from txrisk.llm.quality import quality_scores, train_quality
 from txrisk.llm.sharding import balanced_shards
 from txrisk.llm.simhash import near_duplicates
-from txrisk.llm.token_counts import longest_prefix, prefix_token_counts, tokens_of_prefix
-from txrisk.llm.tokens import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
+from txrisk.llm.token_counts import PrefixCounts, longest_prefix, prefix_token_counts, tokens_of_prefix
+from txrisk.llm.tokens import BYTE_TOKENIZER, WORD_TOKENIZER, WordIds, tokenizer_path
 
 SYLLABLES = ["ka", "lo", "mi", "ren", "su", "tar", "vo", "né", "x"]
 # Made-up texts: odd white space and signs, special tokens, contact data, a missing one.
@@ -155,10 +155,12 @@ def test_evolution_beats_plain_best_fit():
 def test_neighbours_against_brute_force(spark):
     random_rows = np.random.default_rng(4).normal(size=(900, 16))
     random_rows[40] = random_rows[30]
+    random_rows[50:60] *= 1e-200
     odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [1.0, None]), (904, [1.0, 2.0])]
     table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(random_rows)] + odd, "vec_id long, embedding array<double>")
     got = neighbours.nearest_neighbours(table, F.col("vec_id") % 10 == 0).toPandas()
-    unit = random_rows / np.linalg.norm(random_rows, axis=1, keepdims=True)
+    unit = random_rows / np.abs(random_rows).max(axis=1, keepdims=True)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     right = 0
     for query in range(0, 900, 10):
         scores = unit @ unit[query]
@@ -179,12 +181,49 @@ def test_personal_data_spans_and_redaction(spark, docs, texts):
     assert [r[0] for r in table.select(personal_data.redacted("text", "spans")).collect()] == ["é [EMAIL], [IP]", "none"]
 
 
+def test_trees_tell_loosely_written_data_from_ordinary_text(spark):
+    # Made-up contact data in its usual form, from which the looser forms are learned.
+    rng = random.Random(1)
+    known = [f"{sentence(rng, 8)} here. {sentence(rng, 4).capitalize()} {contact}" for i in range(200) for contact in (
+        f"ann{i}.lee@mail{i % 7}.example.com", f"+44 20 555 0{100 + i}", "4111 1111 1111 1111", sentence(rng, 3))]
+    real = {"ask jane.doe [at] example [dot] com now": "jane.doe [at] example [dot] com",
+            "pay with 4111.1111.1111.1111 now": "4111.1111.1111.1111"}
+    plain = ["we arrived at home.Then we left", "in 1990 1991 1992 1993 it rained", "on 12.05.1999 it rained"]
+    docs = spark.createDataFrame(enumerate([*real, *plain, *known]), "doc_id long, text string")
+    found = {row.doc_id: row.spans for row in personal_data.personal_data(docs).where("doc_id < 5").collect()}
+    for i, (text, data) in enumerate(real.items()):
+        assert data in {text[s.start:s.end] for s in found[i]}
+    assert not found[2] and not found[3] and not found[4]
+
+
+def test_long_digit_runs_and_much_contact_data():
+    spans, _ = personal_data.spans_and_candidates(b"1." + b"0" * 5000 + b"7.2.3 and " + b"9" * 5000 + b".1.1.1")
+    assert [(s["kind"], s["start"], s["end"]) for s in spans] == [("ip", 0, 5007)]
+    text = b"a@b.cd or call 555 123 4567, " * 20_000
+    assert len(personal_data.spans_and_candidates(text)[0]) == 20_000
+
+
+def test_typographic_signs_and_special_strings_count_as_in_the_library():
+    rng = random.Random(2)
+    parts = ["said", "dogs", "\u201c", "\u201d", "\u2019", "\u2026", "\u2014", "\u65e5\u672c", "\u3002", "\U0001f600", ".", ",", "!?", "(",
+             "\u00e9t\u00e9", "\u00dc", "\u0130", "\u00d7", " ", " ", "\n", "a1", "<|endoftext|>"]
+    words, counts = (make(tokenizer_path(name)) for make, name in (
+        (WordIds, WORD_TOKENIZER), (PrefixCounts, BYTE_TOKENIZER)))
+    word_library, byte_library = (Tokenizer.from_file(tokenizer_path(n)) for n in (WORD_TOKENIZER, BYTE_TOKENIZER))
+    for _ in range(4000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 9)))
+        ids = np.frombuffer(words.encode(text.encode()), "<u4").tolist()
+        assert ids == word_library.encode(text, add_special_tokens=False).ids, text
+        assert counts.of(text)[-1] == len(byte_library.encode(text, add_special_tokens=False).ids), text
+    assert counts.of("a b<|endoftext|>" * 3000)[-1] == 9000
+
+
 def test_rare_formats_count_beside_a_very_common_one(spark):
     # Made-up features: the second one tells true candidates from others.
-    formats = spark.range(60).select(F.array(F.col("id").cast("double"), (F.col("id") % 2).cast("double")).alias("features"))
+    formats = spark.range(60).select(F.array(F.col("id").cast("double"), (F.col("id") % 2).cast("double")).alias("features"), "id")
     first = F.row_number().over(Window.orderBy(F.xxhash64("features"))) == 1
     known = formats.withColumn("copies", F.when(first, 20_000).otherwise(1)).select(
-        F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies").cast("long"))).alias("row"), F.col("features")[1].cast("int").alias("label"), "features")
+        F.explode(F.sequence(F.col("id") * 100_000 + 1, F.col("id") * 100_000 + F.col("copies"))).alias("row"), F.col("features")[1].cast("int").alias("label"), "features")
     loose = spark.createDataFrame([(-1, None, [30.5, 1.0]), (-2, None, [30.5, 0.0])], known.schema)
     candidates = known.union(loose).withColumn("span", F.lit("span"))
     assert [r.row for r in personal_data.chosen_candidates(candidates).collect()] == [-1]

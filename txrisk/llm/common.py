@@ -17,6 +17,16 @@ from txrisk.session import fresh_path
 ROWS_PER_BATCH = 256
 
 
+# Rows that Spark hands to Python at once. Its default suits rows of numbers; as
+# many texts take hundreds of megabytes per task.
+TEXTS_PER_BATCH = 1000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches from now on in this session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -101,6 +101,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5) ->
                 part = batch.slice(start, end - start)
                 ids = part.column(3).to_numpy()
                 rows = part.column(4).flatten().to_numpy().reshape(len(ids), -1)
+                # A power of two changes no cosine, but keeps the squares of tiny and huge vectors in range.
+                rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1))[1][:, None])
                 if tuple(keys[start, :2]) != current:
                     current, held, index = tuple(keys[start, :2]), [], None
                 if not keys[start, 2]:

@@ -3,15 +3,19 @@
 Rules find e-mail addresses, IP addresses, payment cards and phone numbers in
 their usual form. Looser generators propose overlapping candidates: addresses
 spelled out with "at" and "dot", phone numbers without a country code, cards
-with other separators. Boosted trees learn from the rules' own matches and
-rejects which format and context real data has. They score the candidates, and
-a threshold calibrated for precision decides which become spans.
+with other separators. Boosted trees learn which of them are real. True examples
+are the rules' own matches, rewritten into the looser forms in their place. False
+ones are what the rules reject, and sentence ends, years, dates and scores put
+where a sentence ends. A threshold calibrated for precision decides which
+candidates become spans.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -32,6 +36,8 @@ LOOSE = {
     "card": re.compile(r"(?<![0-9])[0-9]{4}(?:[./_][0-9]{3,6}){2,4}(?![0-9])"),
     "phone": re.compile(r"(?<![0-9+])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ .-][0-9]{2,4}){2,4}(?![0-9])"),
 }
+SENTENCE_END = re.compile(r"([^\W\d_]{2,64}) ([^\W\d_]{2,64})\. ?(?=([^\W\d_]{2,64}))")
+SPELLINGS = ((" [at] ", " [dot] "), (" at ", " dot "), ("(at)", "."), (" (at) ", " (dot) "))
 WORD_BEFORE = re.compile(r"([^\W\d_]+)\W*\Z")
 # Words that name the kind of data which follows them.
 CUES = {"email": {"email", "mail", "contact", "write"}, "ip": {"ip", "host", "server", "address"},
@@ -72,7 +78,8 @@ def by_rule(text: str) -> Iterator[tuple[str, int, int, bool]]:
         yield from (("email", start, end, True) for start, end in emails(text))
     if DIGIT.search(text):
         for match in IP.finditer(text):
-            yield "ip", *match.span(), all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in match[0].split("."))
+            yield "ip", *match.span(), all(
+                len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) <= 255 for p in match[0].split("."))
         for match in CARD.finditer(text):
             digits = digits_of(match[0])
             if len(digits) > 5:
@@ -83,37 +90,76 @@ def by_rule(text: str) -> Iterator[tuple[str, int, int, bool]]:
 
 def format_and_context(text: str, kind: str, start: int, end: int) -> list[float]:
     found, before, after = text[start:end], text[max(0, start - CONTEXT):start], text[end:end + 1]
-    digits, word = digits_of(found), WORD_BEFORE.search(before)
-    return [*(float(kind == k) for k in KINDS), float(len(digits)), float(len(found) - len(digits)),
+    # Length and digits of an address say nothing about it.
+    figures = "" if kind == "email" else found
+    digits, word, numbers = digits_of(figures), WORD_BEFORE.search(before), re.findall("[0-9]+", figures)
+    years = [n for n in numbers if len(n) == 4 and "1900" <= n < "2100"]
+    return [*(float(kind == k) for k in KINDS), float(len(digits)), float(len(figures) - len(digits)),
             float(len({c for c in found if not c.isalnum()})), float(bool(digits) and luhn(digits)),
-            float(max(map(len, re.findall("[0-9]+", found)), default=0)),
-            float(all(int(p[:9]) <= 255 for p in re.findall("[0-9]+", found))),
+            float(max(map(len, numbers), default=0)), float(len(numbers)), float(len(years)),
+            float(all(len(n) < 3 for n in numbers)), float(any(c in found for c in "[(")),
+            float(" dot " in found.lower()), float(bool(re.search(r"\.[^\W\d_a-z]", found))),
             float(bool(word) and word[1].lower() in CUES[kind]),
             float(before[-1:] in ("=", "#", "\"", "'", "/", "_")), float(after in ("%", "\"", "'", "/", "_", "="))]
 
 
+def loosened(kind: str, found: str, style: int) -> str:
+    """Data that a rule found, written as people write it to be read by people only."""
+    if kind == "email":
+        name, domain = found.rsplit("@", 1)
+        at, dot = SPELLINGS[style % len(SPELLINGS)]
+        return name + at + domain.replace(".", dot)
+    if kind == "card":
+        digits = digits_of(found)
+        return "._/"[style % 3].join(digits[i:i + 4] for i in range(0, len(digits), 4))
+    return re.sub(r"^\+[0-9]{1,3}[ ().-]*", "", found) if kind == "phone" else ""
+
+
+def ordinary(size: int, words: tuple[str, str, str]) -> Iterator[tuple[str, str]]:
+    """(kind, text) of what looks like loosely written data but is none; ``size`` varies it."""
+    year, day = 1950 + size % 75, 1 + size % 28
+    yield "email", f"{words[0]} at {words[1]}.{words[2].capitalize()}"
+    yield "phone", (f"{year} {year + 1} {year + 2} {year + 3}", f"{day:02}.{1 + size % 12:02}.{year}",
+                    f"{year}-{1 + size % 12:02}-{day:02}", f"{day}-{10 + size % 15} {10 + day}-{10 + size % 13}",
+                    f"{year} {year + 1} {year + 2}")[size % 5]
+    yield "card", "._/"[size % 3].join(str(year + i) for i in range(3 + size % 2))
+
+
 def spans_and_candidates(text: bytes) -> tuple[list[dict], list[dict]]:
     """The rules' spans, and candidates with their features.
 
-    A candidate's label is 1 or 0 where the rules accept or reject its format,
-    and null where only a loose generator proposes it.
+    The label is 1 or 0 for examples, true and false ones, and null where a
+    loose generator proposes a candidate.
     """
     text = text.decode()
     spans, candidates = [], []
 
-    def propose(kind, start, end, label):
+    def propose(kind, start, end, label, written=text):
         candidates.append({"span": {"kind": kind, "start": start, "end": end}, "label": label,
-                           "features": format_and_context(text, kind, start, end)})
+                           "features": format_and_context(written, kind, start, end)})
+
+    def example(kind, start, end, label, words):
+        if kind in LOOSE and LOOSE[kind].fullmatch(words):
+            before = text[max(0, start - CONTEXT):start]
+            propose(kind, len(before), len(before) + len(words), label, before + words + text[end:end + 1])
 
     for kind, start, end, valid in by_rule(text):
         if valid:
             spans.append({"kind": kind, "start": start, "end": end})
-        propose(kind, start, end, int(valid))
+            example(kind, start, end, 1, loosened(kind, text[start:end], start))
+        else:
+            propose(kind, start, end, 0)
+    end = SENTENCE_END.search(text)
+    if end:
+        for kind, words in ordinary(len(text), end.groups()):
+            example(kind, *end.span(), 0, words)
     taken = sorted((s["start"], s["end"]) for s in spans)
+    starts, ends = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
     for kind, pattern in LOOSE.items():
         if kind == "email" or DIGIT.search(text):
             for match in pattern.finditer(text):
-                if not any(a < match.end() and match.start() < b for a, b in taken):
+                before = bisect_left(starts, match.end())
+                if not before or ends[before - 1] <= match.start():
                     propose(kind, *match.span(), None)
     return spans, candidates
 
@@ -136,15 +182,20 @@ def chosen_candidates(candidates: DataFrame) -> DataFrame:
     """The loose candidates that the trees accept. Without both kinds of examples there are none.
 
     Every labelled candidate counts: equal ones are one example with their
-    number as its weight. Half of the distinct formats are for calibration.
+    number as its weight. Those of every second text are for calibration.
     """
-    known = candidates.where("label IS NOT NULL").groupBy("features", "label").agg(F.count(F.lit(1)).alias("n"))
-    known = stored(known.select(F.col("label").cast("double"), array_to_vector("features").alias("features"), "n",
-                                (F.xxhash64("features") % 2 == 0).alias("fits")), "known-candidates")
+    known = candidates.where("label IS NOT NULL").groupBy(
+        "features", "label", (F.xxhash64("row") % 2 == 0).alias("fits")).agg(F.count(F.lit(1)).alias("n"))
+    known = stored(known.select(F.col("label").cast("double"), array_to_vector("features").alias("features"), "n", "fits"),
+                   "known-candidates")
     loose = candidates.where("label IS NULL")
-    if known.where("fits").agg(F.count_distinct("label")).first()[0] < 2 or loose.isEmpty():
+    totals = dict(map(tuple, known.where("fits").groupBy("label").agg(F.sum("n")).collect()))
+    if len(totals) < 2 or loose.isEmpty():
         return loose.select("row", "span").limit(0)
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7, weightCol="n").fit(known.where("fits"))
+    # Both labels weigh the same in all, or the trees would never look into the rarer one.
+    weight = F.col("n") * F.when(F.col("label") == 1, totals[0.0] / totals[1.0]).otherwise(1.0)
+    model = GBTClassifier(maxIter=16, maxDepth=4, seed=7, weightCol="weight").fit(
+        known.where("fits").withColumn("weight", weight))
     score = vector_to_array("probability")[1]
     held = model.transform(known.where("NOT fits")).groupBy(score.alias("score")).agg(
         F.sum(F.col("n") * F.col("label").cast("int")), F.sum("n")).collect()

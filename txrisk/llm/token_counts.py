@@ -78,6 +78,7 @@ class PrefixCounts(dict):
         with open(path, encoding="utf-8") as source:
             settings = json.load(source)
         self.specials = [t["content"] for t in settings["added_tokens"] if t["special"]]
+        self.special = re.compile("|".join(map(re.escape, self.specials)))
         self.vocabulary = settings["model"]["vocab"]
         self.apart = Borders([tuple(m.split(" ") if isinstance(m, str) else m)
                               for m in settings["model"]["merges"]])
@@ -133,12 +134,18 @@ class PrefixCounts(dict):
 
     def of(self, text: str) -> np.ndarray:
         """The count after each character of a text."""
-        for special in self.specials:
-            if special in text:
-                before, after = text.split(special, 1)
-                inside = self.of(before + special[:-1])
-                whole = (inside[len(before) - 1] if before else 0) + 1
-                return np.concatenate([inside, [whole], self.of(after) + whole]).astype(np.int32)
+        parts, total, at = [], 0, 0
+        for found in self.special.finditer(text) if self.specials else ():
+            # Until its last character, a special string counts like any other text.
+            inside = self.ordinary(text[at:found.end() - 1]) + total
+            total = (int(inside[found.start() - at - 1]) if found.start() > at else total) + 1
+            parts += [inside, [total]]
+            at = found.end()
+        rest = self.ordinary(text[at:])
+        return np.concatenate([*parts, rest + total]).astype(np.int32) if parts else rest
+
+    def ordinary(self, text: str) -> np.ndarray:
+        """The same for a text without special strings."""
         units = UNITS.findall(text)
         if not units:
             return np.zeros(0, np.int32)

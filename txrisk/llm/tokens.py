@@ -14,9 +14,11 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
 # Cached pieces per worker process; about 200 bytes each.
 CACHED_PIECES = 800_000
-# A run of letters with the punctuation after it. No token of the word
-# vocabulary spans the border between the two.
-LETTERS_THEN_SIGNS = re.compile(rb"([a-z\x80-\xff]+)([.,;:!?*&%$#|()\"]+)")
+# A run of Latin letters with the punctuation after it. No token of the word
+# vocabulary spans the border between the two. Other characters beyond ASCII may
+# be signs that do merge with what follows, and a dotted capital I leaves such a sign.
+LETTERS_THEN_SIGNS = re.compile(
+    rb"((?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|\xc4[\x80-\xaf\xb1-\xbf]|\xc5[\x80-\xbf])+)([.,;:!?*&%$#|()\"]+)")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
