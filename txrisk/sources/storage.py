@@ -38,15 +38,49 @@ def read_partitioned(spark: SparkSession, path: str, declared: T.StructType) ->
         *[f.name for f in declared.fields])
 
 
+def _folder(spark: SparkSession, path: str):
+    """A folder and its file system, which may be any that Spark can read."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the write of a table ended: Spark leaves a mark then."""
+    mark, files = _folder(spark, f"{path}/_SUCCESS")
+    return files.exists(mark)
+
+
+def partition_values(spark: SparkSession, path: str, by: str = "date") -> list[str]:
+    """The values of ``by`` that have a folder in a partitioned table, lowest text first.
+
+    Only the names of the folders are read. A missing table has none.
+    """
+    folder, files = _folder(spark, path)
+    if not files.exists(folder):
+        return []
+    names = [entry.getPath().getName() for entry in files.listStatus(folder)]
+    return sorted(name.removeprefix(f"{by}=") for name in names if name.startswith(f"{by}="))
+
+
 def high_water_mark(
     spark: SparkSession, path: str, declared: T.StructType, default: dt.date | None = None,
     column: str = "date",
 ) -> dt.date | None:
     """Latest stored date, or ``default`` when the table is missing or empty.
 
-    Only a missing folder means "no mark"; any other read failure is raised
-    rather than treated as a reason to recompute everything.
+    In a table partitioned by date the folders' names tell the dates. They are
+    opened from the newest on, only to see whether they hold a row, so an older
+    date is never read. In any other table the dates themselves are read. Only a
+    missing folder means "no mark"; any other read failure is raised rather than
+    treated as a reason to recompute everything.
     """
+    stored = [v for v in partition_values(spark, path, column) if v[:1].isdigit()]
+    if stored:
+        rest = T.StructType([f for f in declared.fields if f.name != column])
+        for value in reversed(stored):
+            if not spark.read.schema(rest).parquet(f"{path}/{column}={value}").isEmpty():
+                return dt.date.fromisoformat(value)
+        return default
     try:
         df = read_partitioned(spark, path, declared)
         row = df.agg(F.max(column).alias("mark")).first()
