@@ -87,11 +87,6 @@ def daily_ingest(spark: SparkSession, data_dir: str, table: str | None = None) -
     return storage.read_partitioned(spark, table, schemas.TRANSACTIONS).distinct()
 
 
-def ingest_mark(spark: SparkSession, table: str) -> dt.date | None:
-    """The mark after an ingest: the latest date now stored."""
-    return storage.high_water_mark(spark, table, schemas.TRANSACTIONS)
-
-
 def typed_transaction_scan(spark: SparkSession, data_dir: str,
                            columns: list[str] | None = None) -> DataFrame:
     """The stored transactions read with their declared types, projected onto ``columns``."""

@@ -32,6 +32,11 @@ def partition_overwrite(df: DataFrame, path: str, by: str = "date") -> None:
     )
 
 
+def partition_append(df: DataFrame, path: str, by: str = "date") -> None:
+    """Add ``df`` to a partitioned table, leaving every stored row as it is."""
+    df.hint("rebalance", by).write.mode("append").partitionBy(by).parquet(path)
+
+
 def read_partitioned(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
     """Read a date-partitioned table with a declared schema (date as a date)."""
     return spark.read.schema(declared).parquet(path).select(
