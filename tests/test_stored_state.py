@@ -3,7 +3,7 @@
 import datetime as dt
 
 from txrisk import schemas
-from txrisk.plans import streams
+from txrisk.plans import screening, streams
 from txrisk.sources import storage
 from txrisk.streaming.messages import Endpoint, decode_features
 from txrisk.streaming.requests import COUNTERS, latest_counts, update_batches
@@ -57,3 +57,11 @@ def test_nothing_may_follow_a_message(spark):
     rows = [(0, i, None, "inb", array + end) for i, end in enumerate(["", " ", "\n", " ", "\u0085", "]"])]
     decoded = decode_features(spark.createDataFrame(rows, schemas.FEATURE_MESSAGES)).orderBy("offset").collect()
     assert [row["status"] for row in decoded] == ["ok"] * 3 + ["rejected"] * 3
+
+
+def test_the_fitted_scale_is_kept(spark, sf0001, tmp_path):
+    scaled = screening.standard_scale(spark, sf0001, str(tmp_path / "scaler")).limit(20).collect()
+    scale = sorted(spark.read.parquet(str(tmp_path / "scaler")).collect())
+    raw = {row[0]: row["features"] for row in screening.assemble_features(spark, sf0001).collect()}
+    for number, values in scaled:
+        assert all(abs(z * sd + mean - x) < 1e-6 * max(1, abs(x)) for z, x, (_, mean, sd) in zip(values, raw[number], scale))

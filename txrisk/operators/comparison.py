@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
-from math import sqrt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +25,36 @@ def value_rows(rows: DataFrame, names: list[str], *keep: str) -> DataFrame:
 
 
 def correlations(rows: DataFrame, names: list[str]) -> dict[tuple[str, str], float]:
-    """Pearson correlation of each pair over the rows where both have a value, in one aggregation.
+    """Pearson correlation of each pair over the rows where both have a value, from one set of sums.
 
-    Pairs without one (a constant feature, too few rows) are left out.
+    Each task adds up products of all columns at once. Values are taken from the
+    lowest one on, so that a constant feature has a variance of exactly 0. Pairs
+    without a correlation (a constant feature, no common rows) are left out.
     """
-    pairs = list(combinations(names, 2))
-    found = rows.agg(*(total for a, b in pairs for total in (
-        F.covar_pop(a, b), F.var_pop(F.when(F.col(b).isNotNull(), F.col(a))),
-        F.var_pop(F.when(F.col(a).isNotNull(), F.col(b)))))).first()
-    return {pair: covariance / sqrt(one * other) for pair, covariance, one, other in
-            zip(pairs, found[::3], found[1::3], found[2::3]) if one and other}
+    size = len(names)
+    lowest = [value or 0.0 for value in rows.agg(*(F.min(n) for n in names)).first()]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((4, size, size))
+        for batch in batches:
+            values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - lowest
+            known = ~np.isnan(values)
+            values, known = np.where(known, values, 0.0), known.astype(float)
+            sums += known.T @ known, values.T @ known, (values * values).T @ known, values.T @ values
+        yield pa.RecordBatch.from_pydict({"slot": np.arange(sums.size), "total": sums.ravel()})
+
+    found = rows.select(*(F.col(n).cast("double") for n in names)).mapInArrow(add_up, "slot long, total double").groupBy(
+        "slot").agg(F.sum("total")).collect()
+    sums = np.zeros(4 * size * size)
+    for slot, total in found:
+        sums[slot] = total
+    count, total, squares, products = sums.reshape(4, size, size)
+    # Row i, column j: figures of feature i over the rows where j has a value too.
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread = squares - total * total / count
+        related = (products - total * total.T / count) / np.sqrt(spread * spread.T)
+    return {(names[i], names[j]): float(related[i, j]) for i, j in combinations(range(size), 2)
+            if np.isfinite(related[i, j])}
 
 
 def ranked_features(rows: DataFrame, names: list[str], label: str = "TX_FRAUD") -> DataFrame:

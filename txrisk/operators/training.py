@@ -76,7 +76,7 @@ def train_logistic_l2(train: DataFrame, C: float = 1.0, col: str = "scaledFeatur
 
 
 def fit_growing(rows: DataFrame, names: list[str], folds: list[int], fold: str = "fold", label: str = "TX_FRAUD",
-                max_iter: int = 60, tol: float = 1e-8) -> dict[int, tuple[list[float], float]]:
+                max_iter: int = 60, tol: float = 1e-7) -> dict[int, tuple[list[float], float]]:
     """For each of ``folds`` the unpenalised logistic fit over all rows of earlier folds.
 
     All fits take their Newton steps together: one pass over the rows sums loss,
@@ -91,7 +91,7 @@ def fit_growing(rows: DataFrame, names: list[str], folds: list[int], fold: str =
     size = len(names) + 1
     width = 1 + size + size * size
 
-    def totals_at(points: np.ndarray) -> np.ndarray:
+    def totals_at(points: np.ndarray, active: list[int]) -> np.ndarray:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((len(folds), width))
             for batch in batches:
@@ -99,7 +99,8 @@ def fit_growing(rows: DataFrame, names: list[str], folds: list[int], fold: str =
                 order = own.argsort(kind="stable")
                 x = np.column_stack([*((v - m) / s for v, m, s in zip(values, means, sds)), np.ones(len(y))])[order]
                 y, ends = y[order], np.searchsorted(own[order], folds)
-                for i, end in enumerate(ends):
+                for i in active:
+                    end = ends[i]
                     past, margin = x[:end], x[:end] @ points[i]
                     chance = 1 / (1 + np.exp(-np.clip(margin, -700, 700)))
                     sums[i, 0] += (np.logaddexp(0, margin) - y[:end] * margin).sum()
@@ -119,9 +120,8 @@ def fit_growing(rows: DataFrame, names: list[str], folds: list[int], fold: str =
     for _ in range(max_iter):
         if not open_.any():
             break
-        for i, sums in enumerate(totals_at(points)):
-            if not open_[i]:
-                continue
+        active = np.flatnonzero(open_).tolist()
+        for i, sums in zip(active, totals_at(points, active)[active]):
             if sums[0] > losses[i] + 1e-9 * (1 + losses[i]):
                 steps[i] /= 2
             else:

@@ -95,9 +95,19 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "TRANSACTION_ID", "TX_FRAUD", "features")
 
 
-def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assembled features standardised to mean 0 and sample deviation 1 per position."""
-    scaled, _ = scale_arrays(feat.assemble(feature_rows(spark, data_dir)))
+def standard_scale(spark: SparkSession, data_dir: str, scaler: str | None = None) -> DataFrame:
+    """The assembled features standardised to mean 0 and sample deviation 1 per position.
+
+    The fitted means and deviations are written to the folder ``scaler``, a new
+    one by default, so that later rows can be put on the same scale.
+    """
+    # Written once: the fit and the scaled rows both read them.
+    assembled = fresh_path(spark, "assembled")
+    feat.assemble(feature_rows(spark, data_dir)).select("TRANSACTION_ID", "features").write.parquet(assembled)
+    scaled, fitted = scale_arrays(spark.read.parquet(assembled))
+    spark.createDataFrame(
+        [(i, *pair) for i, pair in enumerate(zip(fitted.means, fitted.stds))], "position int, mean double, sd double"
+    ).write.parquet(scaler or fresh_path(spark, "scaler"))
     return scaled.select("TRANSACTION_ID", "scaledFeatures")
 
 
