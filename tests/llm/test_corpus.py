@@ -111,10 +111,25 @@ def test_prefix_counts_equal_encoding_every_prefix(spark, docs, texts):
             assert row.fits == max([i for i, n in expected.items() if n <= 5], default=0)
 
 
-def test_masks_hit_any_thirteen_words_with_two_changes():
-    for changed in itertools.combinations(range(contamination.MIN_WORDS), 2):
-        assert any(not set(changed) & {start + at for at in mask} for mask in contamination.MASKS
-                   for start in range(contamination.MIN_WORDS - contamination.SPAN + 1))
+@pytest.mark.parametrize("words", range(10, 22))
+def test_masks_hit_every_overlap_with_four_fifths_equal_words(words):
+    masks = [sum(1 << at + start for at in mask) for mask in contamination.MASKS for start in range(words - mask[-1])]
+    for changed in itertools.combinations(range(words), words // 5):
+        spoiled = sum(1 << at for at in changed)
+        assert any(not mask & spoiled for mask in masks), changed
+
+
+def test_short_items_are_found_with_any_two_words_changed(spark):
+    item = [f"w{i}" for i in range(10)]
+    changed = list(itertools.combinations(range(10), 2))
+    texts = [" ".join("other" if i in pair else w for i, w in enumerate(item)) for pair in changed]
+    # Three changed words are too many, and so is a missing one.
+    texts += [" ".join(["a", "b", "c", *item[3:]]), " ".join(item[:9])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item[:9]))], "item_id long, text string")
+    got = contamination.contaminated_passages(docs, items).collect()
+    assert sorted(row.doc_id for row in got) == list(range(len(changed)))
+    assert {row[1:] for row in got} == {(1, 0, 10, 8)}
 
 
 def test_benchmark_passages_are_found_despite_changes(spark):

@@ -1,9 +1,9 @@
 """Benchmark passages in training documents, found by spaced-seed hashing.
 
-A seed hashes 7 of 10 neighbouring words and ignores the other 3, so a changed
-word only spoils the masks that look at it. Any 13 aligned words with at most
-two substitutions hold a hit of one of the four masks. Around each hit the
-words themselves are compared.
+A seed hashes 6 of up to 10 neighbouring words and ignores those between, so a
+changed word only spoils the masks that look at it. Any 10 or more aligned words
+of which 80% are equal hold a hit of one of the five masks, wherever the changed
+words stand. Around each hit the words themselves are compared.
 """
 
 from __future__ import annotations
@@ -21,9 +21,11 @@ from xxhash import xxh64_intdigest
 
 from txrisk.llm.common import emit, stored, text_bytes
 
-# Positions that each mask reads, of 10 words in a row.
-MASKS = ((0, 1, 3, 5, 6, 8, 9), (0, 1, 3, 4, 7, 8, 9), (0, 3, 4, 5, 6, 7, 9), (0, 1, 2, 3, 4, 5, 9))
-SPAN = 10
+# Positions that each mask reads, the fewest masks of six words that reach every such overlap.
+MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 3, 5, 6), (0, 1, 4, 5, 6, 7), (0, 1, 2, 4, 8, 9), (0, 1, 3, 7, 8, 9))
+SPANS = np.array([mask[-1] + 1 for mask in MASKS])
+# Shorter benchmark items are not searched.
+SHORTEST = 10
 MIN_WORDS = 13
 MIN_EQUAL = 0.8
 WORDS = re.compile(r"\w+")
@@ -46,16 +48,16 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def seeds_of(words: np.ndarray) -> np.ndarray:
-    """One row per mask with the seed at every position; no columns for fewer than SPAN words."""
-    count = max(0, len(words) - SPAN + 1)
-    values = words.view(np.uint64)
+def seeds_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row per mask with the seed at every position, and whether the mask ends within the text there."""
+    count = max(0, len(words) - int(SPANS.min()) + 1)
+    values = np.append(words, np.zeros(SPANS.max(), np.int64)).view(np.uint64)
     seeds = np.zeros((len(MASKS), count), np.uint64)
     for number, mask in enumerate(MASKS):
         for at in mask:
             seeds[number] = (seeds[number] + values[at:at + count]) * np.uint64(0x9E3779B97F4A7C15 + 2 * number)
             seeds[number] ^= seeds[number] >> np.uint64(29)
-    return seeds.view(np.int64)
+    return seeds.view(np.int64), np.arange(count) + SPANS[:, None] <= len(words)
 
 
 def seeded(texts: DataFrame, key: str, passes: np.ndarray | None) -> DataFrame:
@@ -68,19 +70,20 @@ def seeded(texts: DataFrame, key: str, passes: np.ndarray | None) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(passes)
 
     def stretches(words: np.ndarray) -> Iterator[tuple]:
-        seeds, known = seeds_of(words), shared.value
+        (seeds, inside), known = seeds_of(words), shared.value
         if known is None:
-            masks, at = np.indices(seeds.shape).reshape(2, -1)
+            masks, at = np.nonzero(inside & (len(words) >= SHORTEST))
             edges = np.array([0, len(at)])
         else:
             bits = seeds.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-            at, masks = np.nonzero((known[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).T)
+            found = known[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1
+            at, masks = np.nonzero((found & inside).T)
             edges = np.flatnonzero(np.diff(at, prepend=-10 ** 9, append=2 ** 40) > 2 * MIN_WORDS)
         for a, b in zip(edges, edges[1:]):
             if a == b:
                 continue
             first = 0 if known is None else max(0, int(at[a]) - MIN_WORDS)
-            last = len(words) if known is None else int(at[b - 1]) + SPAN + MIN_WORDS
+            last = len(words) if known is None else int(at[b - 1]) + int(SPANS.max()) + MIN_WORDS
             yield first, words[first:last], [
                 {"seed": seed, "at": where} for seed, where in zip(seeds[masks[a:b], at[a:b]].tolist(), at[a:b].tolist())]
 
