@@ -25,7 +25,8 @@ def velocity_batches(path: str):
 
     def run(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        hour = F.floor(F.unix_timestamp(F.col("received_at").cast("timestamp")) / 3600)
+        # Without a time zone, in which an hour could be missing or come twice.
+        hour = F.unix_date(F.to_date("received_at")) * 24 + F.hour("received_at")
         batch.withColumns({"hour": hour, "batch": F.lit(number)}).select(
             *(field.split()[0] for field in REQUESTS.split(", "))).write.partitionBy("hour", "batch").option(
             "partitionOverwriteMode", "dynamic").mode("overwrite").parquet(kept)
