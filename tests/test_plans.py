@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from txrisk.plans import ingest, screening, simulation
 
 
@@ -33,8 +35,22 @@ def test_feature_branches_share_one_shuffle(spark, sf0001):
     assert "ReusedExchange" in plan(df)
 
 
+@pytest.fixture
+def large_lookups(spark):
+    """Plans as for lookups that are too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_features_shuffle_no_rows_for_their_cards_figures(spark, sf0001, large_lookups):
+    text = plan(screening.feature_columns(spark, sf0001))
+    assert "coalesce(TERMINAL_ID" in text and "coalesce(CUSTOMER_ID" not in text
+
+
 def test_declared_types_are_enforced(spark, tmp_path_factory):
-    import pytest
     from txrisk.sources.tables import SchemaMismatch, parquet_scan
     from txrisk import schemas
     path = str(tmp_path_factory.mktemp("typed") / "t.parquet")
