@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from txrisk.plans import ingest, screening, simulation
+from txrisk.plans import ingest, risk, screening, simulation
 
 
 def plan(df):
@@ -50,6 +50,11 @@ def test_features_shuffle_no_rows_for_their_cards_figures(spark, sf0001, large_l
     assert "coalesce(TERMINAL_ID" in text and "coalesce(CUSTOMER_ID" not in text
 
 
+def test_past_risk_shuffles_no_rows_for_their_cards_past(spark, sf0001, large_lookups):
+    text = plan(risk.past_risk_features(spark, sf0001))
+    assert "coalesce(TERMINAL_ID" in text and "coalesce(CUSTOMER_ID" not in text
+
+
 def test_declared_types_are_enforced(spark, tmp_path_factory):
     from txrisk.sources.tables import SchemaMismatch, parquet_scan
     from txrisk import schemas
