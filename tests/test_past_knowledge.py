@@ -135,6 +135,22 @@ def test_fits_on_growing_parts_equal_fits_of_their_own(spark):
         assert row["recall"] == pytest.approx(np.mean([hit for y, hit in tested if y]))
 
 
+def test_fits_only_read_rows_that_unfinished_ones_learn_from(spark):
+    rng = random.Random(4)
+    # The first fold can be separated and takes many steps; the second one cannot.
+    rows = [(0, a, int(a > 0.5)) for a in (rng.random() for _ in range(200))]
+    rows += [(1, rng.random(), rng.randint(0, 1)) for _ in range(200)]
+    reads = [spark.sparkContext.accumulator(0) for _ in range(2)]
+
+    @F.udf("double")
+    def counted(fold, a):
+        reads[fold].add(1)
+        return a
+
+    fit_growing(spark.createDataFrame(rows, "fold int, a double, TX_FRAUD int").withColumn("a", counted("fold", "a")), ["a"], [1, 2])
+    assert reads[1].value < reads[0].value / 2
+
+
 def test_fits_without_an_optimum_end(spark):
     # Weeks 0 and 1 hold one class only, and in week 2 the amount tells the classes apart.
     rows = [(w, int(w == 2 and i > 4), float(i)) for w in range(4) for i in range(10)]

@@ -82,7 +82,8 @@ def fit_growing(rows: DataFrame, names: list[str], folds: list[int], fold: str =
     All fits take their Newton steps together: one pass over the rows sums loss,
     gradient and Hessian of every fold, and only these sums reach the driver. A
     step that makes a fit worse is halved. Rows must have no nulls and should be
-    stored, as each step reads them. Where the classes can be separated, no
+    stored in order of their fold, as each step reads those that the unfinished fits
+    learn from. Where the classes can be separated, no
     finite optimum exists and the weights are those at which the loss stops
     falling. Returns (weights, intercept) by fold.
     """
@@ -108,7 +109,9 @@ def fit_growing(rows: DataFrame, names: list[str], folds: list[int], fold: str =
                     sums[i, size + 1:] += ((past * (chance * (1 - chance))[:, None]).T @ past).ravel()
             yield pa.RecordBatch.from_pydict({"slot": np.arange(sums.size), "total": sums.ravel()})
 
-        found = rows.select(F.col(fold).cast("int"), F.col(label).cast("double"), *(F.col(n).cast("double") for n in names)
+        # A fit whose classes can be separated takes many more steps than others, mostly over few rows.
+        past = rows.where(F.col(fold) < F.lit(max(folds[i] for i in active)))
+        found = past.select(F.col(fold).cast("int"), F.col(label).cast("double"), *(F.col(n).cast("double") for n in names)
                             ).mapInArrow(add_up, "slot long, total double").groupBy("slot").agg(F.sum("total")).collect()
         sums = np.zeros(len(folds) * width)
         for slot, total in found:
