@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from txrisk.operators.boosting import tree_inputs
 from txrisk.plans import ingest, risk, screening, simulation
 
 
@@ -55,6 +56,12 @@ def test_past_risk_shuffles_no_rows_for_their_cards_past(spark, sf0001, large_lo
     assert "coalesce(TERMINAL_ID" in text and "coalesce(CUSTOMER_ID" not in text
 
 
+def test_tree_inputs_shuffle_no_rows_for_their_cards_past(spark, sf0001, large_lookups):
+    tx = screening.stored_transactions(spark, sf0001, [*risk.RISK_SOURCE, "TX_DATETIME"], "CUSTOMER_ID")
+    text = plan(tree_inputs(tx))
+    assert "coalesce(TERMINAL_ID" in text and "coalesce(CUSTOMER_ID" not in text
+
+
 def test_declared_types_are_enforced(spark, tmp_path_factory):
     from txrisk.sources.tables import SchemaMismatch, parquet_scan
     from txrisk import schemas
