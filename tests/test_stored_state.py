@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
+
 from txrisk import schemas
 from txrisk.plans import screening, streams
 from txrisk.sources import storage
@@ -65,3 +67,10 @@ def test_the_fitted_scale_is_kept(spark, sf0001, tmp_path):
     raw = {row[0]: row["features"] for row in screening.assemble_features(spark, sf0001).collect()}
     for number, values in scaled:
         assert all(abs(z * sd + mean - x) < 1e-6 * max(1, abs(x)) for z, x, (_, mean, sd) in zip(values, raw[number], scale))
+
+
+def test_published_messages_are_stored_compactly(spark, sf0001):
+    files = streams.feature_publish(spark, sf0001).inputFiles()
+    stored = [pq.ParquetFile(name.removeprefix("file://")).metadata for name in files]
+    assert any(m.num_rows for m in stored)
+    assert {m.row_group(0).column(1).compression for m in stored if m.num_row_groups} == {"ZSTD"}
