@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 
 from txrisk.operators.boosting import tree_inputs
+from txrisk.operators.features import distinct_rows
+from txrisk.operators.risk import with_card_past
 from txrisk.plans import ingest, risk, screening, simulation
 
 
@@ -62,6 +64,20 @@ def test_tree_inputs_shuffle_no_rows_for_their_cards_past(spark, sf0001, large_l
     assert "coalesce(TERMINAL_ID" in text and "coalesce(CUSTOMER_ID" not in text
 
 
+def test_one_sort_drops_repeats_and_serves_the_windows_of_cards(spark, sf0001):
+    text = plan(with_card_past(screening.stored_transactions(spark, sf0001, risk.RISK_SOURCE, "CUSTOMER_ID")))
+    assert text.count("Sort [") == 1 and "HashAggregate" not in text
+
+
+def test_repeats_are_dropped_alike_with_and_without_a_key(spark):
+    day = dt.date(2025, 5, 1)
+    rows = [(1, 7, day, 2.5), (1, 7, day, 2.5), (1, 7, None, 2.5), (1, 7, None, 2.5), (1, None, day, None),
+            (1, None, day, None), (None, 7, day, float("nan")), (None, 7, day, float("nan")), (2, 7, day, 2.5)]
+    df = spark.createDataFrame(rows, "TRANSACTION_ID long, CUSTOMER_ID long, date date, TX_AMOUNT double")
+    found = [sorted(map(str, distinct_rows(df, key).collect())) for key in (None, "CUSTOMER_ID")]
+    assert found[0] == found[1] and len(found[0]) == 5
+
+
 def test_declared_types_are_enforced(spark, tmp_path_factory):
     from txrisk.sources.tables import SchemaMismatch, parquet_scan
     from txrisk import schemas
