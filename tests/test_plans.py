@@ -58,6 +58,11 @@ def test_past_risk_shuffles_no_rows_for_their_cards_past(spark, sf0001, large_lo
     assert "coalesce(TERMINAL_ID" in text and "coalesce(CUSTOMER_ID" not in text
 
 
+def test_past_risk_moves_rows_without_their_ratios(spark, sf0001, large_lookups):
+    text = plan(risk.past_risk_features(spark, sf0001))
+    assert "customer_ratio" not in text[text.index("SortMergeJoin"):]
+
+
 def test_tree_inputs_shuffle_no_rows_for_their_cards_past(spark, sf0001, large_lookups):
     tx = screening.stored_transactions(spark, sf0001, [*risk.RISK_SOURCE, "TX_DATETIME"], "CUSTOMER_ID")
     text = plan(tree_inputs(tx))
