@@ -63,6 +63,10 @@ def test_past_risk_moves_rows_without_their_ratios(spark, sf0001, large_lookups)
     assert "customer_ratio" not in text[text.index("SortMergeJoin"):]
 
 
+def test_ingest_drops_repeats_without_a_hash_table(spark, sf0001):
+    assert "HashAggregate" not in plan(ingest.daily_ingest(spark, sf0001))
+
+
 def test_tree_inputs_shuffle_no_rows_for_their_cards_past(spark, sf0001, large_lookups):
     tx = screening.stored_transactions(spark, sf0001, [*risk.RISK_SOURCE, "TX_DATETIME"], "CUSTOMER_ID")
     text = plan(tree_inputs(tx))

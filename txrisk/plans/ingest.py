@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txrisk import schemas
 from txrisk.operators import labels as L
-from txrisk.operators.features import amount_rule
+from txrisk.operators.features import amount_rule, distinct_rows
 from txrisk.session import fresh_path
 from txrisk.sources import storage
 from txrisk.sources.tables import read_table, table_path
@@ -84,7 +84,7 @@ def daily_ingest(spark: SparkSession, data_dir: str, table: str | None = None) -
     labelled = L.label_transactions(*_batch_inputs(spark, data_dir))
     table = table or fresh_path(spark, "transactions_table")
     storage.partition_overwrite(labelled, table)
-    return storage.read_partitioned(spark, table, schemas.TRANSACTIONS).distinct()
+    return distinct_rows(storage.read_partitioned(spark, table, schemas.TRANSACTIONS), "TRANSACTION_ID")
 
 
 def typed_transaction_scan(spark: SparkSession, data_dir: str,
