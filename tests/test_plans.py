@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from txrisk.operators.boosting import tree_inputs
+from txrisk.operators.comparison import distribution_distances
 from txrisk.operators.features import distinct_rows
 from txrisk.operators.risk import with_card_past
 from txrisk.plans import ingest, risk, screening, simulation
@@ -67,6 +68,11 @@ def test_ingest_drops_repeats_without_a_hash_table(spark, sf0001):
     assert "HashAggregate" not in plan(ingest.daily_ingest(spark, sf0001))
 
 
+def test_distances_count_values_without_the_names_of_features(spark):
+    values = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "feature string, value double")
+    assert "keys=[feature" not in plan(distribution_distances(values, values, ["a", "b"]))
+
+
 def test_tree_inputs_shuffle_no_rows_for_their_cards_past(spark, sf0001, large_lookups):
     tx = screening.stored_transactions(spark, sf0001, [*risk.RISK_SOURCE, "TX_DATETIME"], "CUSTOMER_ID")
     text = plan(tree_inputs(tx))

@@ -81,19 +81,21 @@ def distribution_distances(stored: DataFrame, live: DataFrame, names: list[str])
     """Per feature, sizes, means and the largest difference of the two cumulative shares.
 
     Both are rows of (feature, value). They are counted per distinct value first,
-    so repeated requests and hot terminals cost nothing. The distance is null
-    where one side has no values.
+    so repeated requests and hot terminals cost nothing. Features are counted
+    under their place in ``names``, which takes less memory than the name. The
+    distance is null where one side has no values.
     """
+    place = F.array_position(F.array(*map(F.lit, names)), F.col("feature")).cast("int")
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    counts = stored.select("feature", "value", one.alias("stored"), zero.alias("live")).unionByName(
-        live.select("feature", "value", zero.alias("stored"), one.alias("live"))).groupBy(
-        "feature", (F.col("value") + F.lit(0.0)).alias("value")).agg(*(F.sum(c).alias(c) for c in ("stored", "live")))
-    totals = running_totals(counts, ["feature"], "value", ["stored", "live"])
+    counts = stored.select(place.alias("place"), "value", one.alias("stored"), zero.alias("live")).unionByName(
+        live.select(place.alias("place"), "value", zero.alias("stored"), one.alias("live"))).groupBy(
+        "place", (F.col("value") + F.lit(0.0)).alias("value")).agg(*(F.sum(c).alias(c) for c in ("stored", "live")))
+    totals = running_totals(counts, ["place"], "value", ["stored", "live"])
     apart = F.abs(F.try_divide("stored_to", "stored_all") - F.try_divide("live_to", "live_all"))
-    found = totals.groupBy("feature").agg(
+    found = totals.groupBy("place").agg(
         F.sum("stored").alias("stored_values"), F.sum("live").alias("live_values"),
         F.try_divide(F.sum(F.col("value") * F.col("stored")), F.sum("stored")).alias("stored_mean"),
         F.try_divide(F.sum(F.col("value") * F.col("live")), F.sum("live")).alias("live_mean"),
         F.max(apart).alias("distance"))
-    every = stored.sparkSession.createDataFrame([(n,) for n in names], "feature string")
-    return F.broadcast(every).join(found, "feature", "left").fillna(0, ["stored_values", "live_values"])
+    every = stored.sparkSession.createDataFrame(list(enumerate(names, 1)), "place int, feature string")
+    return F.broadcast(every).join(found, "place", "left").drop("place").fillna(0, ["stored_values", "live_values"])
