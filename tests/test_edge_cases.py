@@ -55,6 +55,9 @@ def test_radius_join_edges(spark):
              spatial.available_terminals(customers, spatial.radius_join(customers, terminals))
              .collect()}
     assert lists[3] == ([], 0) and lists[4] == ([], 0) and lists[1] == ([12], 1)
+    gathered = spatial.available_terminals(customers, spatial.radius_join(customers, terminals, gathered=True)).collect()
+    assert {r["CUSTOMER_ID"]: (r["available_terminals"], r["nb_terminals"]) for r in gathered} == lists
+    assert len(gathered) == 4 and {r["CUSTOMER_ID"]: r["x_customer_id"] for r in gathered}[2] == 2.9
 
 
 def test_radius_join_equals_cross_join(spark, sf001):

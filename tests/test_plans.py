@@ -20,6 +20,11 @@ def test_radius_join_is_an_equi_join(spark, sf0001):
     assert "NestedLoop" not in text and "CartesianProduct" not in text
 
 
+def test_lists_of_terminals_are_not_moved(spark, sf0001):
+    above = plan(simulation.transactions_expand(spark, sf0001)).partition("MapInArrow")[0]
+    assert "Exchange" not in above and "Join" not in above
+
+
 def test_incremental_scan_pushes_the_mark(spark, sf0001):
     df = ingest.incremental_scan(spark, sf0001, dt.date(2025, 5, 9))
     text = df._jdf.queryExecution().toString()

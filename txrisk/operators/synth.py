@@ -46,6 +46,13 @@ def terminal_profiles(ids: DataFrame, seed: int = DEFAULT_SEED,
     )
 
 
+def daily_attempts(profiles: DataFrame, n_days: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``attempts``: how many payments each customer tries on each day, Poisson(rate)."""
+    draws = [poisson(F.col("mean_nb_tx_per_day"), u("tx_count", "CUSTOMER_ID", F.lit(day), seed=seed))
+             for day in range(n_days)]
+    return profiles.withColumn("attempts", F.array(*draws).cast("array<int>"))
+
+
 def expand_transactions(profiles: DataFrame, n_days: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Daily transactions of each customer with nearby terminals.
 
@@ -53,7 +60,8 @@ def expand_transactions(profiles: DataFrame, n_days: int, seed: int = DEFAULT_SE
     is Normal(43200, 20000) truncated toward zero and kept when strictly
     inside the day; its amount is Normal(mean, std), replaced by
     U(0, 2 * mean) when negative and rounded to cents half to even; its
-    terminal is a uniform pick among the available ones.
+    terminal is a uniform pick among the available ones. Profiles may come with
+    their ``daily_attempts``, drawn before they got long lists of terminals.
     """
     c, day, a = F.col("CUSTOMER_ID"), F.col("day"), F.col("attempt")
     with_terms = profiles.where(F.col("nb_terminals") > 0)
@@ -63,12 +71,11 @@ def expand_transactions(profiles: DataFrame, n_days: int, seed: int = DEFAULT_SE
             F.lit(None).cast("double").alias("TX_AMOUNT"),
             F.lit(None).cast("bigint").alias("TX_TIME_SECONDS"),
             F.lit(None).cast("int").alias("TX_TIME_DAYS"))
-    days = with_terms.select(
+    if "attempts" not in with_terms.columns:
+        with_terms = daily_attempts(with_terms, n_days, seed)
+    counted = with_terms.select(
         "CUSTOMER_ID", "mean_amount", "std_amount", "available_terminals", "nb_terminals",
-        F.explode(F.sequence(F.lit(0), F.lit(n_days - 1))).alias("day"),
-        "mean_nb_tx_per_day")
-    counted = days.withColumn("attempts", poisson(
-        F.col("mean_nb_tx_per_day"), u("tx_count", c, day, seed=seed)))
+        F.posexplode("attempts").alias("day", "attempts"))
     # posexplode of a repeated array yields attempts 1..n, and none for n = 0,
     # without a filter that would evaluate the Poisson draw a second time.
     attempts = counted.select(

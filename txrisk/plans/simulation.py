@@ -43,14 +43,14 @@ def radius_join(spark: SparkSession, data_dir: str, r: float = spatial.RADIUS) -
 def available_terminals(spark: SparkSession, data_dir: str, r: float = spatial.RADIUS) -> DataFrame:
     """Every customer with its ascending list of terminals within ``r``."""
     customers, terminals = _profiles(spark, data_dir)
-    return spatial.available_terminals(customers, spatial.radius_join(customers, terminals, r))
+    near = spatial.radius_join(customers, terminals, r, gathered=True)
+    return spatial.available_terminals(customers, near).select("CUSTOMER_ID", "available_terminals", "nb_terminals")
 
 
 def enriched_profiles(spark: SparkSession, data_dir: str, r: float = spatial.RADIUS) -> DataFrame:
     """Distinct customer profiles with their nearby-terminal lists."""
     customers, terminals = _profiles(spark, data_dir)
-    lists = spatial.available_terminals(customers, spatial.radius_join(customers, terminals, r))
-    return customers.join(lists, "CUSTOMER_ID", "left")
+    return spatial.available_terminals(customers, spatial.radius_join(customers, terminals, r, gathered=True))
 
 
 def profile_snapshot_write(spark: SparkSession, data_dir: str,
@@ -63,10 +63,18 @@ def profile_snapshot_write(spark: SparkSession, data_dir: str,
     return spark.read.parquet(target).select(*cols)
 
 
+def _expanded(customers: DataFrame, terminals: DataFrame, n_days: int, seed: int) -> DataFrame:
+    """``n_days`` of transactions of the customers at their terminals within the radius."""
+    drawn = synth.daily_attempts(customers, n_days, seed)
+    lists = spatial.available_terminals(drawn, spatial.radius_join(drawn, terminals, gathered=True))
+    return synth.expand_transactions(lists, n_days, seed)
+
+
 def transactions_expand(spark: SparkSession, data_dir: str, n_days: int = 7,
                         seed: int = 42) -> DataFrame:
     """Simulated daily transactions of the stored customers at their nearby terminals."""
-    return synth.expand_transactions(enriched_profiles(spark, data_dir), n_days, seed)
+    customers, terminals = _profiles(spark, data_dir)
+    return _expanded(customers, terminals, n_days, seed)
 
 
 def time_columns(spark: SparkSession, data_dir: str,
@@ -98,9 +106,7 @@ def simulated_daily_batch(spark: SparkSession, data_dir: str, n_days: int = 7,
     terminal_ids = read_table(spark, data_dir, "terminal_profiles", ["TERMINAL_ID"]).distinct()
     customers = synth.customer_profiles(customer_ids, seed)
     terminals = synth.terminal_profiles(terminal_ids, seed)
-    lists = spatial.available_terminals(customers, spatial.radius_join(customers, terminals))
-    batch = synth.time_columns(
-        synth.expand_transactions(customers.join(lists, "CUSTOMER_ID"), n_days, seed), origin)
+    batch = synth.time_columns(_expanded(customers, terminals, n_days, seed), origin)
     order = ["TX_DATETIME", "CUSTOMER_ID", "TERMINAL_ID", "TX_AMOUNT"]
     numbered = synth.transaction_ids(batch, order, start_id, out="TRANSACTION_ID")
     raw = numbered.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_TRANSACTIONS.fields])
